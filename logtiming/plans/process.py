@@ -7,7 +7,6 @@ jobs take ``(spark, tables_dir)`` and write into a fresh run folder.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +21,8 @@ from logtiming.session import run_folder
 from logtiming.sources import reports
 
 
-@dataclass
-class ProcessOutput:
-    """Where one process run wrote its tables."""
-
-    summary: str
-    reports: str
-    rejects: str
-
-
-def _summary_of(parsed: ParsedLogs, lines: DataFrame, files: DataFrame, compat: bool) -> tuple[DataFrame, DataFrame]:
+def summary_of(parsed: ParsedLogs, lines: DataFrame, files: DataFrame, compat: bool) -> tuple[DataFrame, DataFrame]:
+    """The summary rows of ``files`` and the timed entries they were computed from."""
     timed = timing.timed_entries(parsed)
     per_file = summary_ops.file_metrics(lines, parsed.entries, timed, compat)
     return summary_ops.summarize_files(files, per_file, compat), timed
@@ -47,24 +38,26 @@ def process_files(
 ) -> DataFrame:
     """Process every file of ``files`` and return its summary table (read back from ``out_root``).
 
-    ``lines`` may contain re-sent copies.  Reports go to ``report_root`` (default
-    ``<out_root>/reports``); rewriting a report replaces only its folder, so rerunning over
-    the same input gives the same rows and files.  ``clash_files`` is the manifest against
-    which report names must be unique (default: ``files``).
+    ``lines`` may contain re-sent copies.  The summary and rejects tables are written under
+    ``out_root``, which must be new for each run.  Reports go to ``report_root`` (default
+    ``<out_root>/reports``), which runs may share: writing a report replaces only its
+    folder, so a run stopped halfway and run again leaves each report once, whole.
+    ``clash_files`` is the manifest against which report names must be unique (default:
+    ``files``).
     """
     report_root = report_root or f"{out_root}/reports"
     files = files.select("source", "file_name")
     source_lines = lines.join(files.select("source"), "source", "left_semi")
     parsed = ParsedLogs(source_lines)
     try:
-        line_ops.malformed_lines(parsed.located).write.mode("overwrite").parquet(f"{out_root}/rejects")
-        summary, timed = _summary_of(parsed, source_lines, files, compat=False)
+        line_ops.malformed_lines(parsed.located).write.parquet(f"{out_root}/rejects")
+        summary, timed = summary_of(parsed, source_lines, files, compat=False)
         if clash_files is not None:
             names = summary_ops.report_names(clash_files.select("source", "file_name"))
             summary = summary.drop("report").join(names, "source", "left").withColumn(
                 "report", F.when(F.col("status") != summary_ops.NO_ENTRIES, F.col("report"))
             ).select(*summary_ops.SUMMARY_COLUMNS)
-        summary.write.mode("overwrite").parquet(f"{out_root}/summary")
+        summary.write.parquet(f"{out_root}/summary")
         written = spark.read.parquet(f"{out_root}/summary")
         rows = reports.report_rows(timed, written.select("source", "report"))
         reports.write_reports(rows, report_root)
@@ -84,7 +77,7 @@ def summarize(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = logs.raw_lines(spark, tables_dir)
     files = logs.log_files(spark, tables_dir)
     parsed = ParsedLogs(lines)
-    summary, _ = _summary_of(parsed, lines, files, compat=False)
+    summary, _ = summary_of(parsed, lines, files, compat=False)
     return summary_ops.with_sentences(summary)
 
 
@@ -93,21 +86,26 @@ def summarize_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = logs.raw_lines(spark, tables_dir)
     files = logs.log_files(spark, tables_dir)
     parsed = ParsedLogs(lines, compat=True)
-    summary, _ = _summary_of(parsed, lines, files, compat=True)
+    summary, _ = summary_of(parsed, lines, files, compat=True)
     return summary_ops.with_sentences(summary)
 
 
-def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every log's timing report into a fresh root and return the rows as read back."""
+def write_reports_to(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Write the timing report of every log with a report name under ``root``."""
     lines = logs.raw_lines(spark, tables_dir)
     files = logs.log_files(spark, tables_dir)
     parsed = ParsedLogs(lines)
     try:
-        summary, timed = _summary_of(parsed, lines, files, compat=False)
-        root = run_folder(spark, "reports")
+        summary, timed = summary_of(parsed, lines, files, compat=False)
         reports.write_reports(reports.report_rows(timed, summary.select("source", "report")), root)
     finally:
         parsed.release()
+
+
+def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every log's timing report into a fresh root and return the rows as read back."""
+    root = run_folder(spark, "reports")
+    write_reports_to(spark, tables_dir, root)
     return reports.read_report(spark, root)
 
 
@@ -120,7 +118,68 @@ def write_reports_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = logs.raw_lines(spark, tables_dir)
     files = logs.log_files(spark, tables_dir)
     parsed = ParsedLogs(lines, compat=True)
-    summary, timed = _summary_of(parsed, lines, files, compat=True)
+    summary, timed = summary_of(parsed, lines, files, compat=True)
     rows = reports.report_rows(timed, summary.select("source", "report"), extra=["copy"])
     reports.write_reports_single_file(rows, run_folder(spark, "reports-compat"))
     return reports.as_compat_reader_sees(rows)
+
+
+def _remove_report_folders(spark: SparkSession, report_root: str, names: list[str]) -> None:
+    """Delete the folders of the named reports under ``report_root``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    escape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{report_root}/report={escape(name)}")
+        path.getFileSystem(conf).delete(path, True)
+
+
+def merge_new_files(
+    spark: SparkSession,
+    table: DataFrame,
+    lines: DataFrame,
+    new_files: DataFrame,
+    all_files: DataFrame,
+    out_root: str,
+    report_root: str,
+    removable_reports: set[str],
+) -> DataFrame:
+    """Merge the summaries of ``new_files`` into ``table`` by source and return the merged table.
+
+    New sources are inserted and existing ones replaced; only the new files' reports are
+    written.  A kept row whose report name now clashes with another file loses its report,
+    and its report folder is removed when it is in ``removable_reports`` (reports written
+    earlier in the same run).  Merging the same files again changes nothing.
+    """
+    fresh = process_files(spark, lines, new_files, f"{out_root}/new", report_root, clash_files=all_files)
+    names = summary_ops.report_names(all_files.select("source", "file_name")).withColumnRenamed("report", "now")
+    kept = (
+        table.join(fresh.select("source"), "source", "left_anti")
+        .join(names, "source", "left")
+        .withColumn("lost", F.col("report").isNotNull() & F.col("now").isNull())
+    )
+    lost = [row["report"] for row in kept.where("lost").select("report").distinct().toLocalIterator()]
+    _remove_report_folders(spark, report_root, [name for name in lost if name in removable_reports])
+    merged = kept.withColumn("report", F.when(~F.col("lost"), F.col("report"))).select(
+        *summary_ops.SUMMARY_COLUMNS
+    ).unionByName(fresh)
+    merged.write.parquet(f"{out_root}/merged")
+    return spark.read.parquet(f"{out_root}/merged")
+
+
+# Files uploaded at or after this instant are merged into the summary table incrementally.
+UPSERT_CUTOFF = datetime(2025, 3, 12, tzinfo=timezone.utc)
+
+
+def upsert_file_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the summary table from files uploaded before the cutoff, then merge in the later ones."""
+    out = run_folder(spark, "upsert")
+    report_root = f"{out}/reports"
+    lines = logs.raw_lines(spark, tables_dir)
+    files = logs.log_files(spark, tables_dir)
+    cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp")
+    before = files.where(F.col("uploaded_at") < cutoff)
+    initial = process_files(spark, lines, before, f"{out}/initial", report_root)
+    written = {row["report"] for row in initial.where("report is not null").select("report").toLocalIterator()}
+    later = files.where(F.col("uploaded_at") >= cutoff)
+    return merge_new_files(spark, initial, lines, later, files, f"{out}/merge", report_root, written)
