@@ -242,3 +242,375 @@ def approx_top_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible one-percent sample of entries."""
     return approx.sampled_entries(logs.entries(spark, tables_dir), 0.01, 42)
+
+
+# DuckDB SQL restating each job's result over the input tables (see logs.PARSED_LOGS_SQL).
+_WITH = "WITH " + logs.PARSED_LOGS_SQL + ","
+
+LINE_COUNTS_SQL = """
+SELECT f.source, coalesce(c.n, 0)::BIGINT AS line_count
+FROM log_files f LEFT JOIN (
+  SELECT source, count(DISTINCT line_number) AS n FROM log_lines GROUP BY source
+) c USING (source)
+"""
+
+THREAD_TOTALS_SQL = _WITH + """
+totals AS (
+  SELECT source, thread, count(*) AS entries, sum(time_diff_ms)::BIGINT AS total_time_diff_ms
+  FROM timed GROUP BY source, thread
+)
+SELECT * FROM totals
+"""
+
+MESSAGE_COUNTS_SQL = _WITH + """
+counts AS (SELECT source, message, count(*) AS count FROM entries GROUP BY source, message)
+SELECT * FROM counts
+"""
+
+TOP_THREADS_SQL = _WITH + """
+totals AS (
+  SELECT source, thread, count(*) AS entries, sum(time_diff_ms)::BIGINT AS total
+  FROM timed GROUP BY source, thread
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY total DESC, thread) AS r
+  FROM totals WHERE total IS NOT NULL
+)
+SELECT source, thread AS top_thread, total AS top_thread_ms FROM ranked WHERE r = 1
+"""
+
+TOP_MESSAGES_SQL = _WITH + """
+counts AS (SELECT source, message, count(*) AS c FROM entries GROUP BY source, message),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY c DESC, message) AS r FROM counts)
+SELECT source, message AS top_message, c AS top_message_count FROM ranked WHERE r = 1
+"""
+
+LONGEST_STALLS_SQL = _WITH + """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY time_diff_ms DESC, line_number) AS r
+  FROM timed WHERE time_diff_ms IS NOT NULL
+)
+SELECT source, line_number AS stall_line, thread AS stall_thread, time_diff_ms AS stall_ms FROM ranked WHERE r = 1
+"""
+
+TOP_THREADS_K_SQL = _WITH + """
+totals AS (
+  SELECT source, thread, count(*) AS entries, sum(time_diff_ms)::BIGINT AS total_time_diff_ms
+  FROM timed GROUP BY source, thread
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY total_time_diff_ms DESC, thread)::INT AS rank
+  FROM totals WHERE total_time_diff_ms IS NOT NULL
+)
+SELECT source, rank, thread, total_time_diff_ms, entries FROM ranked WHERE rank <= 10
+"""
+
+TOP_MESSAGES_K_SQL = _WITH + """
+counts AS (SELECT source, message, count(*) AS count FROM entries GROUP BY source, message),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY count DESC, message)::INT AS rank FROM counts)
+SELECT source, rank, message, count FROM ranked WHERE rank <= 10
+"""
+
+TOP_STALLS_K_SQL = _WITH + """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY time_diff_ms DESC, line_number)::INT AS rank
+  FROM timed WHERE time_diff_ms IS NOT NULL
+)
+SELECT source, rank, line_number, thread, class_name, class_line, ts, time_diff_ms FROM ranked WHERE rank <= 10
+"""
+
+GLOBAL_TOP_STALLS_SQL = _WITH + """
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY time_diff_ms DESC, source, line_number)::INT AS rank
+  FROM timed WHERE time_diff_ms IS NOT NULL
+)
+SELECT rank, source, line_number, thread, time_diff_ms FROM ranked WHERE rank <= 100
+"""
+
+THREAD_SPANS_SQL = _WITH + """
+spans AS (
+  SELECT source, thread, min(ts) AS first_ts, max(ts) AS last_ts,
+         CASE WHEN count(ts) > 1 THEN epoch_ms(max(ts)) - epoch_ms(min(ts)) END AS span_ms,
+         count(*) AS entries, count(*) - count(ts) AS bad_ts_entries
+  FROM entries GROUP BY source, thread
+)
+SELECT * FROM spans
+"""
+
+THREAD_LIFECYCLES_SQL = _WITH + """
+life AS (
+  SELECT source, thread, min(line_number) AS first_line, max(line_number) AS last_line,
+         min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS entries,
+         count(*) FILTER (WHERE log_level = 'ERROR') AS errors, count(DISTINCT log_level) AS levels
+  FROM entries GROUP BY source, thread
+)
+SELECT * FROM life
+"""
+
+LEVEL_COUNTS_SQL = _WITH + """
+levels AS (
+  SELECT source, log_level, count(*) AS entries, count(*) FILTER (WHERE contains(message, chr(10))) AS with_trace
+  FROM entries GROUP BY source, log_level
+)
+SELECT * FROM levels
+"""
+
+CLASS_LINE_HOTSPOTS_SQL = _WITH + """
+spots AS (
+  SELECT class_name, class_line, count(*) AS entries, count(time_diff_ms) AS gaps,
+         sum(time_diff_ms)::BIGINT AS total_gap_ms, max(time_diff_ms) AS max_gap_ms,
+         count(DISTINCT source) AS sources
+  FROM timed GROUP BY class_name, class_line
+)
+SELECT * FROM spots
+"""
+
+STALL_TRANSITIONS_SQL = _WITH + """
+linked AS (
+  SELECT *, lead(class_name) OVER w AS to_class, lead(class_line) OVER w AS to_line
+  FROM entries WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY source, thread ORDER BY ts, line_number)
+),
+gaps AS (
+  SELECT l.class_name AS from_class, l.class_line AS from_line, l.to_class, l.to_line, t.time_diff_ms
+  FROM linked l JOIN timed t USING (source, line_number) WHERE t.time_diff_ms IS NOT NULL
+)
+SELECT from_class, from_line, to_class, to_line, count(*) AS transitions,
+       sum(time_diff_ms)::BIGINT AS total_ms, max(time_diff_ms) AS max_ms
+FROM gaps GROUP BY ALL
+"""
+
+OUT_OF_ORDER_SQL = _WITH + """
+prev AS (
+  SELECT source, line_number, thread, ts,
+         lag(line_number) OVER w AS prev_line, lag(ts) OVER w AS prev_ts
+  FROM entries WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY source, thread ORDER BY line_number)
+)
+SELECT source, line_number, thread, ts, prev_line, prev_ts, epoch_ms(prev_ts) - epoch_ms(ts) AS behind_ms
+FROM prev WHERE ts < prev_ts
+"""
+
+ENTRIES_PER_MINUTE_SQL = _WITH + """
+per_minute AS (
+  SELECT source, date_trunc('minute', ts) AS minute, count(*) AS entries,
+         count(*) FILTER (WHERE log_level = 'ERROR') AS errors, count(DISTINCT thread) AS threads
+  FROM entries WHERE ts IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM per_minute
+"""
+
+CONCURRENT_THREADS_SQL = _WITH + """
+readable AS (SELECT source, thread, date_trunc('minute', ts) AS minute FROM entries WHERE ts IS NOT NULL),
+spans AS (SELECT source, thread, min(minute) AS m1, max(minute) AS m2 FROM readable GROUP BY ALL),
+writers AS (SELECT source, minute, count(DISTINCT thread) AS writers FROM readable GROUP BY ALL)
+SELECT w.source, w.minute,
+       (SELECT count(*) FROM spans s WHERE s.source = w.source AND w.minute BETWEEN s.m1 AND s.m2) AS alive,
+       w.writers
+FROM writers w
+"""
+
+IDLE_INTERVALS_SQL = _WITH + """
+idle AS (
+  SELECT source, thread, line_number, class_name, class_line, ts, next_ts, time_diff_ms
+  FROM timed WHERE time_diff_ms >= 60000
+)
+SELECT * FROM idle
+"""
+
+THREAD_SESSIONS_SQL = _WITH + """
+ordered AS (
+  SELECT source, thread, ts, line_number,
+         lag(ts) OVER (PARTITION BY source, thread ORDER BY ts, line_number) AS prev_ts
+  FROM entries WHERE ts IS NOT NULL
+),
+flagged AS (
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR epoch_ms(ts) - epoch_ms(prev_ts) > 1800000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY source, thread ORDER BY ts, line_number ROWS UNBOUNDED PRECEDING) AS session
+  FROM ordered
+)
+SELECT source, thread, session::INT AS session, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS entries,
+       arg_min(line_number, (ts, line_number)) AS first_line
+FROM flagged GROUP BY source, thread, session
+"""
+
+ERROR_BURSTS_SQL = _WITH + """
+bursts AS (
+  SELECT source, date_trunc('minute', ts) AS minute, count(*) AS errors, count(DISTINCT thread) AS threads,
+         min(line_number) AS first_line
+  FROM entries WHERE ts IS NOT NULL AND log_level = 'ERROR' GROUP BY ALL HAVING count(*) >= 5
+)
+SELECT * FROM bursts
+"""
+
+DUPLICATE_ENTRIES_SQL = _WITH + """
+dups AS (
+  SELECT source, thread, ts_text, message, count(*) AS copies, min(line_number) AS first_line,
+         max(line_number) AS last_line
+  FROM entries GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT * FROM dups
+"""
+
+MESSAGE_FIRST_LAST_SQL = _WITH + """
+seen AS (
+  SELECT message, count(*) AS entries, count(DISTINCT source) AS sources, min(ts) AS first_ts, max(ts) AS last_ts
+  FROM entries GROUP BY message
+)
+SELECT * FROM seen
+"""
+
+FIRST_ERRORS_SQL = _WITH + """
+errs AS (
+  SELECT *, row_number() OVER (PARTITION BY source, thread ORDER BY ts NULLS LAST, line_number) AS r,
+         count(*) OVER (PARTITION BY source, thread) AS errors
+  FROM entries WHERE log_level = 'ERROR'
+)
+SELECT source, thread, line_number, ts, message, errors FROM errs WHERE r = 1
+"""
+
+GAP_PERCENTILES_SQL = _WITH + """
+g AS (
+  SELECT source, time_diff_ms AS v, row_number() OVER (PARTITION BY source ORDER BY time_diff_ms) AS rn,
+         count(*) OVER (PARTITION BY source) AS n
+  FROM timed WHERE time_diff_ms IS NOT NULL
+)
+SELECT source, any_value(n) AS gaps,
+       min(v) FILTER (WHERE rn >= (n * 50 + 99) // 100) AS p50,
+       min(v) FILTER (WHERE rn >= (n * 90 + 99) // 100) AS p90,
+       min(v) FILTER (WHERE rn >= (n * 99 + 99) // 100) AS p99,
+       max(v) AS max_gap
+FROM g GROUP BY source
+"""
+
+LATE_ENTRIES_SQL = _WITH + """
+late AS (
+  SELECT source, line_number, thread, ts, read_at, (epoch_us(read_at) - epoch_us(ts)) // 1000 AS lag_ms
+  FROM entries WHERE ts IS NOT NULL
+)
+SELECT * FROM late WHERE lag_ms > 3600000
+"""
+
+ZONE_MIX_SQL = _WITH + """
+zones AS (SELECT source, zone, count(*) AS entries, min(line_number) AS first_line FROM entries GROUP BY ALL)
+SELECT * FROM zones
+"""
+
+ACCOUNT_ACTIVITY_SQL = _WITH + """
+acts AS (
+  SELECT account_id, count(*) AS entries, count(DISTINCT source) AS sources,
+         count(DISTINCT (source, thread)) AS threads, count(*) FILTER (WHERE log_level = 'ERROR') AS errors,
+         min(ts) AS first_ts, max(ts) AS last_ts
+  FROM entries WHERE account_id NOT IN ('', '-') GROUP BY account_id
+)
+SELECT * FROM acts
+"""
+
+EXCEPTION_COUNTS_SQL = _WITH + r"""
+traced AS (
+  SELECT source, log_level,
+         regexp_replace(split_part(split_part(message, chr(10), 2), ': ', 1),
+                        '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS exception
+  FROM entries WHERE contains(message, chr(10))
+)
+SELECT exception, count(*) AS entries, count(DISTINCT source) AS sources,
+       count(*) FILTER (WHERE log_level = 'ERROR') AS errors
+FROM traced WHERE exception <> '' GROUP BY exception
+"""
+
+STACK_TRACE_DEPTHS_SQL = _WITH + """
+per_entry AS (
+  SELECT source, line_number,
+         len(list_filter(string_split(message, chr(10))[2:], lambda x: starts_with(x, chr(9) || 'at '))) AS frames
+  FROM entries
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY frames DESC, line_number) AS r FROM per_entry
+)
+SELECT source, count(*) FILTER (WHERE frames > 0) AS with_trace, sum(frames)::BIGINT AS frames,
+       max(frames)::BIGINT AS max_frames,
+       CASE WHEN max(frames) > 0 THEN min(line_number) FILTER (WHERE r = 1) END AS deepest_line
+FROM ranked GROUP BY source
+"""
+
+HOURLY_LEVELS_SQL = _WITH + """
+hourly AS (
+  SELECT date_trunc('hour', ts) AS hour, log_level, count(*) AS entries, count(DISTINCT source) AS sources
+  FROM entries WHERE ts IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM hourly
+"""
+
+GAP_HISTOGRAM_SQL = _WITH + """
+hist AS (
+  SELECT source, CASE WHEN time_diff_ms = 0 THEN 0 ELSE (10 ** (length(time_diff_ms::VARCHAR) - 1))::BIGINT END
+           AS bucket_ms,
+         count(*) AS gaps, sum(time_diff_ms)::BIGINT AS total_ms
+  FROM timed WHERE time_diff_ms IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM hist
+"""
+
+REPORT_COLLISIONS_SQL = """
+SELECT regexp_replace(file_name, '\\.[^.]*$', '') AS report, count(*) AS files, list_sort(list(source)) AS sources
+FROM log_files GROUP BY ALL HAVING count(*) >= 2
+"""
+
+TEAM_ERRORS_SQL = _WITH + """
+teamed AS (
+  SELECT s.team, e.log_level, e.message FROM entries e
+  JOIN log_files f USING (source) JOIN services s USING (service_id)
+)
+SELECT team, count(*) AS entries, count(*) FILTER (WHERE log_level = 'ERROR') AS errors,
+       count(*) FILTER (WHERE contains(message, chr(10))) AS traces,
+       (count(*) FILTER (WHERE log_level = 'ERROR'))::DOUBLE / count(*) AS error_share
+FROM teamed GROUP BY team
+"""
+
+SERVICE_STALLS_SQL = _WITH + """
+per_file AS (
+  SELECT f.service_id, f.source, count(t.line_number) AS entries, sum(t.time_diff_ms) AS total,
+         max(t.time_diff_ms) AS mx
+  FROM log_files f LEFT JOIN timed t USING (source) GROUP BY f.service_id, f.source
+),
+worst AS (
+  SELECT f.service_id, t.source, t.line_number, row_number() OVER (
+    PARTITION BY f.service_id ORDER BY t.time_diff_ms DESC, t.source, t.line_number) AS r
+  FROM timed t JOIN log_files f USING (source) WHERE t.time_diff_ms IS NOT NULL
+)
+SELECT s.service_id, s.service, count(p.source) AS files, coalesce(sum(p.entries), 0)::BIGINT AS entries,
+       sum(p.total)::BIGINT AS total_gap_ms, max(p.mx) AS max_stall_ms,
+       any_value(w.source) AS worst_source, any_value(w.line_number) AS worst_line
+FROM services s LEFT JOIN per_file p USING (service_id)
+LEFT JOIN (SELECT * FROM worst WHERE r = 1) w ON w.service_id = s.service_id
+GROUP BY s.service_id, s.service
+"""
+
+HOST_ACTIVITY_SQL = _WITH + """
+per_file AS (
+  SELECT f.host, f.source,
+         (SELECT count(*) FROM lines l WHERE l.source = f.source) AS lines,
+         count(t.line_number) AS entries, count(*) FILTER (WHERE t.log_level = 'ERROR') AS errors,
+         sum(t.time_diff_ms) AS total, max(t.time_diff_ms) AS mx
+  FROM log_files f LEFT JOIN timed t USING (source) GROUP BY f.host, f.source
+)
+SELECT host, count(*) AS files, sum(lines)::BIGINT AS lines, sum(entries)::BIGINT AS entries,
+       sum(errors)::BIGINT AS errors, sum(total)::BIGINT AS total_gap_ms, max(mx) AS max_gap_ms
+FROM per_file GROUP BY host
+"""
+
+MALFORMED_RATES_SQL = _WITH + """
+per_file AS (
+  SELECT source, count(*) AS lines, count(*) FILTER (WHERE kind = 'malformed') AS malformed,
+         count(*) FILTER (WHERE owner IS NULL) AS preamble
+  FROM owned GROUP BY source
+),
+per_service AS (
+  SELECT f.service_id, sum(lines) AS lines, sum(malformed) AS malformed, sum(preamble) AS preamble
+  FROM log_files f JOIN per_file p USING (source) GROUP BY f.service_id
+)
+SELECT s.service_id, s.service, coalesce(lines, 0)::BIGINT AS lines, coalesce(malformed, 0)::BIGINT AS malformed,
+       coalesce(preamble, 0)::BIGINT AS preamble,
+       CASE WHEN lines > 0 THEN malformed::DOUBLE / lines END AS malformed_rate
+FROM services s LEFT JOIN per_service USING (service_id)
+"""

@@ -93,3 +93,43 @@ def bad_timestamp_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries whose timestamp text is not a real date and time, kept as a quarantine table."""
     bad = logs.entries(spark, tables_dir).where(F.col("ts").isNull())
     return _written(bad.select("source", "line_number", "thread", "ts_text"), spark, "bad_timestamps")
+
+
+# DuckDB SQL restating each job's result over the input tables (see logs.PARSED_LOGS_SQL).
+_WITH = "WITH " + logs.PARSED_LOGS_SQL
+
+DEDUPED_LINES_SQL = """
+SELECT source, line_number, any_value(line) AS line, any_value(host) AS host, any_value(read_at) AS read_at
+FROM log_lines GROUP BY source, line_number
+"""
+
+LINE_KINDS_SQL = _WITH + "SELECT source, line_number, kind FROM kinds"
+
+HEADER_FIELDS_SQL = _WITH + """
+SELECT source, line_number, ts_text, zone, thread, ip, account_id, log_level, class_name, class_line,
+       replace(raw_message, '"', '') AS message
+FROM headers
+"""
+
+ENTRIES_SQL = _WITH + """
+SELECT source, line_number, ts_text, zone, thread, ip, account_id, log_level, class_name, class_line, message
+FROM entries
+"""
+
+CLEAN_MESSAGES_SQL = _WITH + "SELECT source, line_number, message, quotes_removed FROM entries"
+
+MALFORMED_LINES_SQL = _WITH + "SELECT source, line_number, line, owner AS entry_line FROM owned WHERE kind = 'malformed'"
+
+PREAMBLE_LINES_SQL = _WITH + "SELECT source, line_number, line, kind FROM owned WHERE owner IS NULL"
+
+ENTRY_TIMES_SQL = _WITH + "SELECT source, line_number, ts_text, ts FROM entries"
+
+NEXT_TIMESTAMPS_SQL = _WITH + "SELECT source, line_number, thread, ts, next_ts FROM timed"
+
+TIMED_ENTRIES_SQL = _WITH + """
+SELECT source, line_number, ts_text, zone, thread, ip, account_id, log_level, class_name, class_line, message,
+       ts, next_ts, time_diff_ms
+FROM timed
+"""
+
+BAD_TIMESTAMPS_SQL = _WITH + "SELECT source, line_number, thread, ts_text FROM entries WHERE ts IS NULL"
