@@ -8,6 +8,7 @@ from logtiming.operators import activity, approx, metrics, rollups
 from logtiming.operators import summary as summary_ops
 from logtiming.operators.entries import ParsedLogs
 from logtiming.plans import logs
+from logtiming.plans.process import SUMMARY_CTES_SQL
 
 
 def line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -614,3 +615,22 @@ SELECT s.service_id, s.service, coalesce(lines, 0)::BIGINT AS lines, coalesce(ma
        CASE WHEN lines > 0 THEN malformed::DOUBLE / lines END AS malformed_rate
 FROM services s LEFT JOIN per_service USING (service_id)
 """
+
+FILE_STATUS_SQL = "WITH " + SUMMARY_CTES_SQL + """,
+kinds_per_file AS (
+  SELECT source, count(*) AS lines, count(*) FILTER (WHERE kind = 'header') AS headers,
+         count(*) FILTER (WHERE kind = 'continuation') AS continuations,
+         count(*) FILTER (WHERE kind = 'malformed') AS malformed, count(*) FILTER (WHERE owner IS NULL) AS preamble
+  FROM owned GROUP BY source
+),
+entries_per_file AS (
+  SELECT source, count(*) AS entries, count(DISTINCT thread) AS threads, count(*) - count(ts) AS bad_ts
+  FROM entries GROUP BY source
+)
+SELECT f.source, coalesce(lines, 0)::BIGINT AS lines, coalesce(headers, 0)::BIGINT AS headers,
+       coalesce(continuations, 0)::BIGINT AS continuations, coalesce(malformed, 0)::BIGINT AS malformed,
+       coalesce(preamble, 0)::BIGINT AS preamble, coalesce(entries, 0)::BIGINT AS entries,
+       coalesce(threads, 0)::BIGINT AS threads, coalesce(bad_ts, 0)::BIGINT AS bad_ts, s.status
+FROM log_files f LEFT JOIN kinds_per_file USING (source) LEFT JOIN entries_per_file USING (source)
+LEFT JOIN summary s USING (source)
+"""

@@ -103,10 +103,20 @@ def write_reports_to(spark: SparkSession, tables_dir: str, root: str) -> None:
 
 
 def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every log's timing report into a fresh root and return the rows as read back."""
+    """Write every log's timing report into a fresh root and return the rows written.
+
+    The rows are read back from the files; report text is never null, so an empty field
+    (which CSV stores like a null) is restored as an empty string.
+    """
     root = run_folder(spark, "reports")
     write_reports_to(spark, tables_dir, root)
-    return reports.read_report(spark, root)
+    written = reports.read_report(spark, root)
+    return written.select(
+        "report",
+        "lineNumber",
+        "time_diff_ms",
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in reports.REPORT_COLUMNS[2:]],
+    )
 
 
 def write_reports_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,3 +193,81 @@ def upsert_file_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = {row["report"] for row in initial.where("report is not null").select("report").toLocalIterator()}
     later = files.where(F.col("uploaded_at") >= cutoff)
     return merge_new_files(spark, initial, lines, later, files, f"{out}/merge", report_root, written)
+
+
+# DuckDB SQL restating the summary over the input tables (see logs.PARSED_LOGS_SQL).
+SUMMARY_CTES_SQL = logs.PARSED_LOGS_SQL + r""",
+line_counts AS (SELECT source, count(*) AS line_count FROM lines GROUP BY source),
+totals AS (SELECT source, thread, sum(time_diff_ms)::BIGINT AS total FROM timed GROUP BY ALL),
+thread_best AS (
+  SELECT source, thread AS top_thread, total AS top_thread_ms FROM totals WHERE total IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source ORDER BY total DESC, thread) = 1
+),
+message_best AS (
+  SELECT source, message AS top_message, c AS top_message_count
+  FROM (SELECT source, message, count(*) AS c FROM entries GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY source ORDER BY c DESC, message) = 1
+),
+stall_best AS (
+  SELECT source, line_number AS stall_line, time_diff_ms AS stall_ms FROM timed WHERE time_diff_ms IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source ORDER BY time_diff_ms DESC, line_number) = 1
+),
+file_entries AS (SELECT source, count(*) AS n_entries, count(time_diff_ms) AS n_gaps FROM timed GROUP BY source),
+names AS (
+  SELECT source, regexp_replace(file_name, '\.[^.]*$', '') AS name,
+         count(*) OVER (PARTITION BY regexp_replace(file_name, '\.[^.]*$', '')) AS holders
+  FROM log_files
+),
+summary AS (
+  SELECT f.source, coalesce(lc.line_count, 0)::BIGINT AS line_count, top_thread, top_thread_ms,
+         top_message, top_message_count, stall_line, stall_ms,
+         CASE WHEN coalesce(n_entries, 0) = 0 THEN 'no_entries' WHEN n_gaps = 0 THEN 'no_gaps' ELSE 'ok' END
+           AS status,
+         CASE WHEN coalesce(n_entries, 0) > 0 AND holders = 1 THEN name END AS report
+  FROM log_files f
+  LEFT JOIN line_counts lc USING (source) LEFT JOIN thread_best USING (source)
+  LEFT JOIN message_best USING (source) LEFT JOIN stall_best USING (source)
+  LEFT JOIN file_entries USING (source) LEFT JOIN names USING (source)
+)
+"""
+
+PROCESS_SUMMARY_SQL = "WITH " + SUMMARY_CTES_SQL + "SELECT * FROM summary"
+
+
+def _java_double_sql(col: str) -> str:
+    """SQL printing a whole number the way the JVM prints it as a double (4000.0, 1.0E7)."""
+    text = f"{col}::VARCHAR"
+    return (
+        f"CASE WHEN {col} < 10000000 THEN {text} || '.0' ELSE substring({text}, 1, 1) || '.' || "
+        f"coalesce(nullif(rtrim(substring({text}, 2), '0'), ''), '0') || 'E' || (length({text}) - 1)::VARCHAR END"
+    )
+
+
+SUMMARY_SENTENCES_SQL = "WITH " + SUMMARY_CTES_SQL + f"""
+SELECT source, line_count, top_thread, top_thread_ms,
+  'Thread with maximum total time difference: ' || top_thread || ' with total time taken: '
+    || {_java_double_sql("top_thread_ms")} || ' ms' AS max_thread_execution,
+  top_message, top_message_count,
+  'Log message printed maximum times: ' || top_message || ' with count: ' || top_message_count::VARCHAR
+    AS most_frequent_message,
+  stall_line, stall_ms,
+  'Maximum time a thread stopped at a line: ' || stall_line::VARCHAR || ' with time difference: '
+    || {_java_double_sql("stall_ms")} || ' ms' AS max_thread_stop_time,
+  status
+FROM summary
+"""
+
+REPORT_ROWS_SQL = "WITH " + SUMMARY_CTES_SQL + """
+SELECT s.report, t.line_number AS lineNumber, t.time_diff_ms, t.ts_text AS timestamp_initial, t.thread,
+       t.account_id AS accountId, t.log_level AS logLevel, t.class_name AS className,
+       t.class_line AS classLineNumber, t.message
+FROM timed t JOIN summary s USING (source) WHERE s.report IS NOT NULL
+"""
+
+REPORT_ROWS_READ_BACK_SQL = "WITH " + SUMMARY_CTES_SQL + """
+SELECT s.report, t.line_number AS lineNumber, t.time_diff_ms, nullif(t.ts_text, '') AS timestamp_initial,
+       nullif(t.thread, '') AS thread, nullif(t.account_id, '') AS accountId, nullif(t.log_level, '') AS logLevel,
+       nullif(t.class_name, '') AS className, nullif(t.class_line, '') AS classLineNumber,
+       nullif(t.message, '') AS message
+FROM timed t JOIN summary s USING (source) WHERE s.report IS NOT NULL
+"""
