@@ -39,12 +39,13 @@ def _piece(p: Column, i: int) -> Column:
     return F.get(p, i)
 
 
-def is_header_line(line: Column) -> Column:
+def is_header_line(line: Column, p: Column | None = None) -> Column:
     """True when a line is an entry header: it starts with ``[`` and every positional cut succeeds.
 
-    The timestamp is not validated here; a header with an impossible date is still a header.
+    ``p`` may pass the line's :func:`pieces` when they are already a column.  The timestamp
+    is not validated here; a header with an impossible date is still a header.
     """
-    p = pieces(line)
+    p = pieces(line) if p is None else p
     rest = _piece(p, 6)
     return F.coalesce(
         line.startswith("[")
@@ -59,10 +60,10 @@ def is_header_line(line: Column) -> Column:
     )
 
 
-def line_kind(line: Column) -> Column:
+def line_kind(line: Column, p: Column | None = None) -> Column:
     """``header``, ``malformed`` (a ``[`` line that does not parse) or ``continuation``."""
     return (
-        F.when(is_header_line(line), F.lit(HEADER))
+        F.when(is_header_line(line, p), F.lit(HEADER))
         .when(line.startswith("["), F.lit(MALFORMED))
         .otherwise(F.lit(CONTINUATION))
     )
@@ -78,9 +79,9 @@ def remove_quotes(col: Column) -> Column:
     return F.replace(col, F.lit('"'), F.lit(""))
 
 
-def raw_message(line: Column) -> Column:
+def raw_message(line: Column | None = None, p: Column | None = None) -> Column:
     """The message part of a header line before double quotes are removed."""
-    rest = _piece(pieces(line), 6)
+    rest = _piece(pieces(line) if p is None else p, 6)
     return rest.substr(F.instr(rest, " - ") + 3, F.lit(1 << 30))
 
 
@@ -89,13 +90,14 @@ def quote_count(text: Column) -> Column:
     return F.length(text) - F.length(remove_quotes(text))
 
 
-def header_fields(line: Column) -> dict[str, Column]:
+def header_fields(line: Column | None = None, p: Column | None = None) -> dict[str, Column]:
     """The nine string fields of a header line, keyed by output column name.
 
-    Only meaningful where :func:`is_header_line` holds.  ``message`` is the text after the
-    first ``" - "`` with double quotes removed and nothing trimmed.
+    Pass the line, or its :func:`pieces` as ``p`` when they are already a column (so the
+    line is split once).  Only meaningful where :func:`is_header_line` holds.  ``message``
+    is the text after the first ``" - "`` with double quotes removed and nothing trimmed.
     """
-    p = pieces(line)
+    p = pieces(line) if p is None else p
     p1, p2, p3 = _piece(p, 0), _piece(p, 1), _piece(p, 2)
     rest = _piece(p, 6)
     colon = F.instr(rest, ":")
@@ -109,7 +111,7 @@ def header_fields(line: Column) -> dict[str, Column]:
         "log_level": trim_control(rest.substr(F.lit(1), F.lit(5))),
         "class_name": trim_control(rest.substr(F.lit(7), colon - 7)),
         "class_line": trim_control(F.substring_index(after_colon, " - ", 1)),
-        "message": remove_quotes(raw_message(line)),
+        "message": remove_quotes(raw_message(p=p)),
     }
 
 

@@ -35,6 +35,7 @@ from logtiming.functions.fields import (
     MALFORMED,
     header_fields,
     line_kind,
+    pieces,
     quote_count,
     raw_message,
     remove_quotes,
@@ -47,31 +48,6 @@ DEFAULT_TIME_BUCKET_MS = 1_000
 ENTRY_COLUMNS = ["source", "line_number", *ENTRY_FIELDS]
 
 
-def _header_key(
-    line: Column, line_number: Column, bucket: Column, read_at: Column, time_bucket_ms: int
-) -> Column:
-    """Identity of a header that its continuation lines inherit.
-
-    ``tb`` is the header's time bucket; entries whose timestamp does not parse get a
-    negative bucket derived from their line bucket, which keeps them spread out too.
-    ``read_at`` is when the shipper read the header line (null for plain text files).
-    """
-    fields = header_fields(line)
-    ts = parse_log_ts(fields["ts_text"])
-    tb = F.when(
-        ts.isNotNull(), F.floor(F.unix_millis(ts) / F.lit(time_bucket_ms)).cast("bigint")
-    ).otherwise(F.lit(-1) - bucket)
-    return F.struct(
-        line_number.alias("entry_line"),
-        fields["thread"].alias("thread"),
-        tb.alias("tb"),
-        ts.alias("ts"),
-        read_at.alias("read_at"),
-        fields["class_name"].alias("class_name"),
-        fields["class_line"].alias("class_line"),
-    )
-
-
 def bucketed_lines(
     lines: DataFrame,
     bucket_lines: int = DEFAULT_BUCKET_LINES,
@@ -79,23 +55,63 @@ def bucketed_lines(
 ) -> DataFrame:
     """Lines with ``bucket``, ``kind`` and the header key ``hdr``, hash-partitioned by ``(source, bucket)``.
 
-    ``lines`` may carry a ``read_at`` column (when the shipper read the line).  Re-sent
-    copies are still present; :func:`locate_lines` drops them.
+    ``hdr`` identifies a header for the lines that follow it: a struct ``(entry_line,
+    thread, tb, ts, read_at, class_name, class_line)`` where ``tb`` is the header's time
+    bucket (entries whose timestamp does not parse get a negative bucket derived from their
+    line bucket, which keeps them spread out too).  ``lines`` may carry a ``read_at``
+    column (when the shipper read the line).  Re-sent copies are still present;
+    :func:`locate_lines` drops them.
+
+    Only the raw columns cross the shuffle; the parsing runs after it, spread over all
+    shuffle partitions whatever the layout of the input files.  The line is split once and
+    the timestamp parsed once, each as its own column, so the conditional header key does
+    not repeat that work.
     """
-    bucket = F.floor(F.col("line_number") / F.lit(bucket_lines)).cast("bigint")
     read_at = F.col("read_at") if "read_at" in lines.columns else F.lit(None).cast("timestamp")
-    return (
-        lines.select("source", "line_number", "line", read_at.alias("read_at"))
-        .withColumn("bucket", bucket)
-        .withColumn("kind", line_kind(F.col("line")))
-        .withColumn(
-            "hdr",
-            F.when(
-                F.col("kind") == HEADER,
-                _header_key(F.col("line"), F.col("line_number"), F.col("bucket"), F.col("read_at"), time_bucket_ms),
-            ),
-        )
-        .repartition("source", "bucket")
+    shuffled = lines.select(
+        "source",
+        "line_number",
+        "line",
+        read_at.alias("read_at"),
+        F.floor(F.col("line_number") / F.lit(bucket_lines)).cast("bigint").alias("bucket"),
+    ).repartition("source", "bucket")
+    split = shuffled.withColumn("_p", pieces(F.col("line")))
+    fields = header_fields(p=F.col("_p"))
+    kinded = split.select(
+        "source",
+        "line_number",
+        "line",
+        "read_at",
+        "bucket",
+        line_kind(F.col("line"), F.col("_p")).alias("kind"),
+        fields["ts_text"].alias("_ts_text"),
+        fields["thread"].alias("_thread"),
+        fields["class_name"].alias("_class_name"),
+        fields["class_line"].alias("_class_line"),
+    )
+    timed = kinded.withColumn(
+        "_ts", F.when(F.col("kind") == HEADER, parse_log_ts(F.col("_ts_text")))
+    )
+    tb = F.when(
+        F.col("_ts").isNotNull(), F.floor(F.unix_millis("_ts") / F.lit(time_bucket_ms)).cast("bigint")
+    ).otherwise(F.lit(-1) - F.col("bucket"))
+    key = F.struct(
+        F.col("line_number").alias("entry_line"),
+        F.col("_thread").alias("thread"),
+        tb.alias("tb"),
+        F.col("_ts").alias("ts"),
+        F.col("read_at").alias("read_at"),
+        F.col("_class_name").alias("class_name"),
+        F.col("_class_line").alias("class_line"),
+    )
+    return timed.select(
+        "source",
+        "line_number",
+        "line",
+        "read_at",
+        "bucket",
+        "kind",
+        F.when(F.col("kind") == HEADER, key).alias("hdr"),
     )
 
 
@@ -198,12 +214,12 @@ def _assemble(located: DataFrame, compat: bool) -> DataFrame:
     grouped = keyed.groupBy("source", "thread", "tb", "line_number", "ts", "read_at").agg(
         F.sort_array(F.collect_list("piece")).alias("pieces")
     )
-    header_line = F.element_at("pieces", 1)["text"]
-    fields = header_fields(header_line)
+    grouped = grouped.withColumn("_p", pieces(F.element_at("pieces", 1)["text"]))
+    fields = header_fields(p=F.col("_p"))
     rest = F.slice("pieces", 2, F.size("pieces"))
     field_cols = [fields[name].alias(name) for name in ENTRY_FIELDS if name not in ("thread", "message")]
     if not compat:
-        quotes = quote_count(raw_message(header_line)) + F.aggregate(rest, F.lit(0), lambda acc, x: acc + x["q"])
+        quotes = quote_count(raw_message(p=F.col("_p"))) + F.aggregate(rest, F.lit(0), lambda acc, x: acc + x["q"])
         continuation = F.transform(rest, lambda x: x["text"])
         message = F.when(
             F.size("pieces") > 1, F.concat(fields["message"], F.lit("\n"), F.array_join(continuation, "\n"))

@@ -177,7 +177,7 @@ def file_status_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = logs.log_files(spark, tables_dir)
     parsed = ParsedLogs(lines)
     timed = parsed.timed(persist=True)
-    per_file = summary_ops.file_metrics(lines, timed, timed)
+    per_file = summary_ops.file_metrics(parsed.base, timed, timed)
     status = summary_ops.summarize_files(files, per_file)
     return rollups.file_status_inventory(parsed.located, timed, files, status)
 

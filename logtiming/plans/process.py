@@ -21,10 +21,14 @@ from logtiming.session import run_folder
 from logtiming.sources import reports
 
 
-def summary_of(parsed: ParsedLogs, lines: DataFrame, files: DataFrame, compat: bool) -> tuple[DataFrame, DataFrame]:
-    """The summary rows of ``files`` and the timed entries they were computed from."""
-    timed = timing.timed_entries(parsed)
-    per_file = summary_ops.file_metrics(lines, parsed.entries, timed, compat)
+def summary_of(parsed: ParsedLogs, files: DataFrame, compat: bool) -> tuple[DataFrame, DataFrame]:
+    """The summary rows of ``files`` and the timed entries they were computed from.
+
+    The timed entries are persisted once and every per-file metric reads them; line counts
+    come from the parse's cached lines, so the text is scanned once.
+    """
+    timed = parsed.timed(persist=True)
+    per_file = summary_ops.file_metrics(parsed.base, timed, timed, compat)
     return summary_ops.summarize_files(files, per_file, compat), timed
 
 
@@ -51,7 +55,7 @@ def process_files(
     parsed = ParsedLogs(source_lines)
     try:
         line_ops.malformed_lines(parsed.located).write.parquet(f"{out_root}/rejects")
-        summary, timed = summary_of(parsed, source_lines, files, compat=False)
+        summary, timed = summary_of(parsed, files, compat=False)
         if clash_files is not None:
             names = summary_ops.report_names(clash_files.select("source", "file_name"))
             summary = summary.drop("report").join(names, "source", "left").withColumn(
@@ -77,7 +81,7 @@ def summarize(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = logs.raw_lines(spark, tables_dir)
     files = logs.log_files(spark, tables_dir)
     parsed = ParsedLogs(lines)
-    summary, _ = summary_of(parsed, lines, files, compat=False)
+    summary, _ = summary_of(parsed, files, compat=False)
     return summary_ops.with_sentences(summary)
 
 
@@ -86,7 +90,7 @@ def summarize_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = logs.raw_lines(spark, tables_dir)
     files = logs.log_files(spark, tables_dir)
     parsed = ParsedLogs(lines, compat=True)
-    summary, _ = summary_of(parsed, lines, files, compat=True)
+    summary, _ = summary_of(parsed, files, compat=True)
     return summary_ops.with_sentences(summary)
 
 
@@ -96,7 +100,7 @@ def write_reports_to(spark: SparkSession, tables_dir: str, root: str) -> None:
     files = logs.log_files(spark, tables_dir)
     parsed = ParsedLogs(lines)
     try:
-        summary, timed = summary_of(parsed, lines, files, compat=False)
+        summary, timed = summary_of(parsed, files, compat=False)
         reports.write_reports(reports.report_rows(timed, summary.select("source", "report")), root)
     finally:
         parsed.release()
@@ -128,7 +132,7 @@ def write_reports_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = logs.raw_lines(spark, tables_dir)
     files = logs.log_files(spark, tables_dir)
     parsed = ParsedLogs(lines, compat=True)
-    summary, timed = summary_of(parsed, lines, files, compat=True)
+    summary, timed = summary_of(parsed, files, compat=True)
     rows = reports.report_rows(timed, summary.select("source", "report"), extra=["copy"])
     reports.write_reports_single_file(rows, run_folder(spark, "reports-compat"))
     return reports.as_compat_reader_sees(rows)

@@ -14,7 +14,7 @@ from logtiming.sources import reports
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = logs.raw_lines(spark, tables_dir)
-    summary, _ = summary_of(ParsedLogs(lines), lines, logs.log_files(spark, tables_dir), compat=False)
+    summary, _ = summary_of(ParsedLogs(lines), logs.log_files(spark, tables_dir), compat=False)
     return summary
 
 
