@@ -63,37 +63,39 @@ def process_answers(requests: DataFrame, files: DataFrame, summary: DataFrame) -
     )
 
 
-def download_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """``request_id, status, source, report`` for every download request.
-
-    ``answers`` are the process answers with their ``report``; a download is ``ready`` when a
-    process request for that report came at or before it, and takes the latest such request
-    (ties: the larger request id).
-    """
-    downloads = requests.where(F.col("action") == DOWNLOAD).select(
-        "request_id", F.col("file_name").alias("report"), "requested_at"
-    )
-    producers = (
+def report_producers(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """``request_id, report, source, requested_at`` of the process requests that produced a report."""
+    return (
         answers.where(F.col("report").isNotNull())
         .select("request_id", "report", "source")
         .join(requests.select("request_id", "requested_at"), "request_id")
     )
+
+
+def answer_downloads(downloads: DataFrame, producers: DataFrame) -> DataFrame:
+    """``request_id, status, source, report`` for download requests against known producers.
+
+    ``downloads`` has ``request_id, file_name, requested_at``.  A download is ``ready`` when a
+    producer of the named report came at or before it, and takes the latest such producer
+    (ties: the larger request id).
+    """
+    named = downloads.select("request_id", F.col("file_name").alias("report"), "requested_at")
     found = latest_at_or_before(
         producers,
-        downloads.where(F.col("report").isNotNull()),
+        named.where(F.col("report").isNotNull()),
         key="report",
         time="requested_at",
         probe_id="request_id",
         tie="request_id",
         payload=F.col("source"),
     )
-    joined = downloads.join(found, "request_id", "left")
+    joined = named.join(found, "request_id", "left")
+    ready = F.col("match").isNotNull()
     status = (
         F.when(F.col("report").isNull(), F.lit(MISSING_NAME))
-        .when(F.col("match").isNotNull(), F.lit(READY))
+        .when(ready, F.lit(READY))
         .otherwise(F.lit(NOT_FOUND))
     )
-    ready = F.col("match").isNotNull()
     return joined.select(
         "request_id",
         status.alias("status"),
@@ -102,6 +104,16 @@ def download_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def download_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """``request_id, status, source, report`` for every download request.
+
+    ``answers`` are the process answers with their ``report``; a download is ``ready`` when a
+    process request for that report came at or before it.
+    """
+    downloads = requests.where(F.col("action") == DOWNLOAD)
+    return answer_downloads(downloads, report_producers(requests, answers))
+
+
 def request_outcomes_daily(requests: DataFrame, processes: DataFrame, downloads: DataFrame) -> DataFrame:
     """``day, action, status, requests, clients`` per UTC day."""
     outcomes = processes.select("request_id", "status").unionByName(downloads.select("request_id", "status"))
