@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtiming.operators import activity, approx, metrics, rollups
+from logtiming.operators import activity, approx, graph, insights, metrics, rollups
 from logtiming.operators import summary as summary_ops
 from logtiming.operators.entries import ParsedLogs
 from logtiming.plans import logs
@@ -240,6 +240,26 @@ def approx_top_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_messages(logs.parsed(spark, tables_dir).timed(persist=True))
 
 
+def account_ip_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts grouped into components linked by shared client addresses."""
+    return graph.account_ip_components(logs.entries(spark, tables_dir))
+
+
+def gap_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps far above the normal gap of their code location."""
+    return insights.gap_anomalies(logs.parsed(spark, tables_dir).timed(persist=True))
+
+
+def message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages grouped into templates by masking their variable parts."""
+    return insights.message_templates(logs.entries(spark, tables_dir))
+
+
+def stall_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service, the code locations and threads most likely to stall next, checked on held-out time."""
+    return insights.stall_forecast(logs.parsed(spark, tables_dir).timed(persist=True), logs.log_files(spark, tables_dir))
+
+
 def sampled_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible one-percent sample of entries."""
     return approx.sampled_entries(logs.entries(spark, tables_dir), 0.01, 42)
@@ -634,3 +654,22 @@ SELECT f.source, coalesce(lines, 0)::BIGINT AS lines, coalesce(headers, 0)::BIGI
 FROM log_files f LEFT JOIN kinds_per_file USING (source) LEFT JOIN entries_per_file USING (source)
 LEFT JOIN summary s USING (source)
 """
+
+GAP_ANOMALIES_SQL = _WITH + """
+g AS (SELECT source, line_number, class_name, class_line, time_diff_ms AS g FROM timed WHERE time_diff_ms IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY class_name, class_line ORDER BY g) AS rn,
+         count(*) OVER (PARTITION BY class_name, class_line) AS n
+  FROM g
+),
+med AS (SELECT class_name, class_line, any_value(n) AS n, min(g) FILTER (WHERE rn = (n + 1) // 2) AS m FROM r GROUP BY ALL),
+dev AS (
+  SELECT g.class_name, g.class_line, abs(g.g - med.m) AS d, med.n,
+         row_number() OVER (PARTITION BY g.class_name, g.class_line ORDER BY abs(g.g - med.m)) AS rn
+  FROM g JOIN med USING (class_name, class_line)
+),
+mad AS (SELECT class_name, class_line, min(d) FILTER (WHERE rn = (n + 1) // 2) AS mad FROM dev GROUP BY ALL)
+SELECT g.source, g.line_number, g.class_name, g.class_line, g.g AS time_diff_ms, med.m AS median_ms, mad.mad AS mad_ms
+FROM g JOIN med USING (class_name, class_line) JOIN mad USING (class_name, class_line)
+WHERE med.n >= 20 AND g.g > med.m + 10 * greatest(mad.mad, 1)
+"""
