@@ -135,13 +135,15 @@ def locate_lines(base: DataFrame, count_malformed: bool = False) -> DataFrame:
     if count_malformed:
         located = located.withColumn("malformed_here", F.sum(is_malformed).over(running))
 
-    # One row per bucket: its last header and (optionally) how many malformed lines it has.
+    # One row per bucket, every bucket included (a bucket may hold only continuation lines):
+    # its last header and (optionally) how many malformed lines it has.
     bucket_aggs = [F.max("hdr").alias("last_hdr")]
     if count_malformed:
         bucket_aggs.append(
             F.count_distinct(F.when(F.col("kind") == MALFORMED, F.col("line_number"))).alias("bucket_malformed")
         )
-    per_bucket = base.where(F.col("kind") != CONTINUATION).groupBy("source", "bucket").agg(*bucket_aggs)
+    marks = base.where(F.col("kind") != CONTINUATION).groupBy("source", "bucket").agg(*bucket_aggs)
+    per_bucket = base.select("source", "bucket").distinct().join(marks, ["source", "bucket"], "left")
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.max("last_hdr").over(earlier).alias("carry_hdr")]
     if count_malformed:
