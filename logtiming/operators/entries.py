@@ -237,7 +237,7 @@ def _assemble(located: DataFrame, compat: bool) -> DataFrame:
             message.alias("message"),
             quotes.cast("bigint").alias("quotes_removed"),
         )
-    # Reference behaviour: every malformed line emits another copy of the pending entry.
+    # Legacy form: every malformed line emits another copy of the pending entry.
     base_seen = F.element_at("pieces", 1)["m"]
     malformed_count = F.size(F.filter(rest, lambda x: x["k"] == MALFORMED))
     with_copies = grouped.select(
@@ -331,9 +331,9 @@ def assemble_entries(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES)
 
 
 def assemble_entries_compat(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
-    """Entries as the original single-threaded parser emitted them.
+    """Entries in the legacy form, as a sequential parser that emits on every ``[`` line yields them.
 
-    That parser emitted the pending entry on every ``[`` line, so an entry followed by *m*
+    Such a parser emits the pending entry on every ``[`` line, so an entry followed by *m*
     malformed lines appears *m* + 1 times; copy *k* holds the continuations seen before its
     (*k* + 1)-th malformed line and the last copy holds all of them.
     """

@@ -1,7 +1,7 @@
 """Per-thread timing: parsed timestamps, the next entry of the same thread, and the gap to it.
 
 A thread is a ``(source, thread)`` pair.  Its entries with a readable timestamp are
-ordered by ``(ts, line_number)`` (plus ``copy`` for reference-style duplicated entries);
+ordered by ``(ts, line_number)`` (plus ``copy`` for legacy duplicated entries);
 each entry's gap is the time until the next one, charged to the earlier entry.
 
 Hot threads

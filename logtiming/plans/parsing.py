@@ -45,7 +45,7 @@ def assemble_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_entries_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entries with the original parser's extra copies after malformed lines."""
+    """Entries in the legacy form, with an extra copy after each malformed line."""
     return logs.entries(spark, tables_dir, compat=True).select(*ENTRY_COLUMNS, "copy")
 
 

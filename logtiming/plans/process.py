@@ -86,7 +86,7 @@ def summarize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summarize_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The summary with the original service's numbers: copied entries, one extra line, double gaps."""
+    """The legacy summary: copied entries after malformed lines, one extra line, double-typed gaps."""
     lines = logs.raw_lines(spark, tables_dir)
     files = logs.log_files(spark, tables_dir)
     parsed = ParsedLogs(lines, compat=True)
@@ -124,7 +124,7 @@ def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_reports_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write reports in the original service's format: copied entries, trimmed values, backslash escapes.
+    """Write reports in the legacy format: copied entries, trimmed values, backslash escapes.
 
     Returns the rows as a CSV reader sees them (strings trimmed, empty strings null), with
     the ``copy`` index that the file itself does not carry.

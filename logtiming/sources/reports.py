@@ -44,7 +44,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
 }
-# The original service's files: backslash escapes and trimmed values.
+# Legacy report files: backslash escapes and trimmed values.
 COMPAT_CSV_OPTIONS = {"header": "true", "quoteAll": "true", "multiLine": "true"}
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
@@ -85,7 +85,7 @@ def write_reports(rows: DataFrame, root: str, rows_per_file: int = DEFAULT_ROWS_
 
 
 def write_reports_single_file(rows: DataFrame, root: str) -> None:
-    """Write each report as one CSV file in the original service's format (trimmed, backslash escapes).
+    """Write each report as one legacy CSV file (trimmed values, backslash escapes).
 
     One file per report means one task per report; use :func:`write_reports` for large logs.
     """
@@ -102,7 +102,7 @@ def write_reports_single_file(rows: DataFrame, root: str) -> None:
 
 
 def as_compat_reader_sees(rows: DataFrame) -> DataFrame:
-    """Report rows as a reader sees the original service's files: strings trimmed, empty strings null."""
+    """Report rows as a reader sees legacy report files: strings trimmed, empty strings null."""
     out = []
     for name in ["report", "lineNumber", "copy", *REPORT_COLUMNS[1:]]:
         col = F.col(name)
