@@ -75,7 +75,8 @@ def bucketed_lines(
         read_at.alias("read_at"),
         F.floor(F.col("line_number") / F.lit(bucket_lines)).cast("bigint").alias("bucket"),
     ).repartition("source", "bucket")
-    split = shuffled.withColumn("_p", pieces(F.col("line")))
+    # Only "[" lines can be headers; continuation lines (most of a stack trace) are not cut.
+    split = shuffled.withColumn("_p", F.when(F.col("line").startswith("["), pieces(F.col("line"))))
     fields = header_fields(p=F.col("_p"))
     kinded = split.select(
         "source",
@@ -279,9 +280,12 @@ class ParsedLogs:
         bucket_lines: int = DEFAULT_BUCKET_LINES,
         time_bucket_ms: int = DEFAULT_TIME_BUCKET_MS,
         compat: bool = False,
+        persist: bool = True,
     ) -> None:
         self.compat = compat
-        self.base = bucketed_lines(lines, bucket_lines, time_bucket_ms).persist(StorageLevel.MEMORY_AND_DISK)
+        self.base = bucketed_lines(lines, bucket_lines, time_bucket_ms)
+        if persist:
+            self.base = self.base.persist(StorageLevel.MEMORY_AND_DISK)
         self.located = locate_lines(self.base, count_malformed=compat)
         self.entries = _assemble(self.located, compat)
         self.firsts = bucket_first_times(self.base)
@@ -303,7 +307,8 @@ class ParsedLogs:
     def release(self) -> None:
         if self._timed is not None and self._timed.is_cached:
             self._timed.unpersist()
-        self.base.unpersist()
+        if self.base.is_cached:
+            self.base.unpersist()
 
 
 def assembled(
