@@ -86,3 +86,32 @@ def test_stream_summaries_end_at_the_batch_summary(spark):
     jobs.file_summaries(_stream_input(spark, TEXTS, 3), files, out, f"{out}/ck", UNTIL_DONE).awaitTermination()
     got = jobs.read_upserts(spark, f"{out}/summary", ["source"])
     assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_stream_gaps_with_entries_arriving_out_of_time_order(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    rng = random.Random(11)
+    lines = []
+    for n in range(1, 121):
+        thread = f"w{n % 3}"
+        second, milli = divmod(rng.randrange(0, 40_000), 1000)
+        lines.append(f"[04-01-25 10:00:{second:02d}:{milli:03d} UTC] [{thread}] [ip] [a] INFO  c.A:{n % 7} - m{n}")
+    order = list(range(len(lines)))
+    rng.shuffle(order)
+    base = datetime(2025, 3, 20)
+    rows = [("/s/r.log", i + 1, lines[i], "h", base + timedelta(seconds=order[i])) for i in range(len(lines))]
+    schema = "source string, line_number bigint, line string, host string, read_at timestamp"
+    table = spark.createDataFrame(rows, schema)
+    folder = tempfile.mkdtemp(prefix="stream-in-")
+    ranked = sorted(rows, key=lambda r: r[4])
+    for i in range(0, len(ranked), 20):
+        chunk = ranked[i : i + 20] + ranked[max(0, i - 3) : i]
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    jobs.thread_gaps(stream, out, f"{out}/ck", UNTIL_DONE).awaitTermination()
+    got = sorted((r.line_number, r.next_ts, r.time_diff_ms) for r in jobs.read_upserts(spark, f"{out}/timed", ["source", "line_number"]).collect())
+    want = sorted((r.line_number, r.next_ts, r.time_diff_ms) for r in ParsedLogs(table).timed().collect())
+    assert got == want
