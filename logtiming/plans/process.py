@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from logtiming.operators import lines as line_ops
 from logtiming.operators import summary as summary_ops
-from logtiming.operators import timing
 from logtiming.operators.entries import ParsedLogs
 from logtiming.plans import logs
 from logtiming.session import run_folder
@@ -32,6 +31,22 @@ def summary_of(parsed: ParsedLogs, files: DataFrame, compat: bool) -> tuple[Data
     return summary_ops.summarize_files(files, per_file, compat), timed
 
 
+def summary_against(
+    parsed: ParsedLogs, files: DataFrame, clash_files: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Summary rows of ``files``, with report names unique across ``clash_files`` (default ``files``)."""
+    summary, timed = summary_of(parsed, files, compat=False)
+    if clash_files is not None:
+        names = summary_ops.report_names(clash_files.select("source", "file_name"))
+        summary = (
+            summary.drop("report")
+            .join(names, "source", "left")
+            .withColumn("report", F.when(F.col("status") != summary_ops.NO_ENTRIES, F.col("report")))
+            .select(*summary_ops.SUMMARY_COLUMNS)
+        )
+    return summary, timed
+
+
 def process_files(
     spark: SparkSession,
     lines: DataFrame,
@@ -51,16 +66,10 @@ def process_files(
     """
     report_root = report_root or f"{out_root}/reports"
     files = files.select("source", "file_name")
-    source_lines = lines.join(files.select("source"), "source", "left_semi")
-    parsed = ParsedLogs(source_lines)
+    parsed = ParsedLogs(lines.join(files.select("source"), "source", "left_semi"))
     try:
         line_ops.malformed_lines(parsed.located).write.parquet(f"{out_root}/rejects")
-        summary, timed = summary_of(parsed, files, compat=False)
-        if clash_files is not None:
-            names = summary_ops.report_names(clash_files.select("source", "file_name"))
-            summary = summary.drop("report").join(names, "source", "left").withColumn(
-                "report", F.when(F.col("status") != summary_ops.NO_ENTRIES, F.col("report"))
-            ).select(*summary_ops.SUMMARY_COLUMNS)
+        summary, timed = summary_against(parsed, files, clash_files)
         summary.write.parquet(f"{out_root}/summary")
         written = spark.read.parquet(f"{out_root}/summary")
         rows = reports.report_rows(timed, written.select("source", "report"))
