@@ -194,3 +194,19 @@ def test_as_of_lookup(spark):
     pr = spark.createDataFrame(probes, "pid bigint, key string, t timestamp")
     got = {r.pid: r.match for r in ordered.latest_at_or_before(ev, pr, "key", "t", "pid", "id", F.col("payload"), 3_600_000).collect()}
     assert got == {100: None, 101: "s1", 102: "s1", 103: "s2", 104: "s2", 105: "s4", 106: "s4"}
+
+
+def test_approximate_threads_per_service_within_bounds(spark, small_tables):
+    entries = logs.entries(spark, small_tables)
+    files = logs.log_files(spark, small_tables)
+    exact = {
+        r.service_id: r.n
+        for r in entries.join(files.select("source", "service_id"), "source")
+        .groupBy("service_id")
+        .agg(F.count_distinct("source", "thread").alias("n"))
+        .collect()
+    }
+    got = {r.service_id: r.threads for r in approx.approx_distinct_threads(entries, files).collect()}
+    assert set(got) == set(exact)
+    for service, n in exact.items():
+        assert abs(got[service] - n) <= 0.05 * n
