@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logtiming.functions.times import java_double_text
 from logtiming.operators.entries import ParsedLogs
-from logtiming.plans.process import process_files, summary_of
+from logtiming.plans.process import merge_new_files, process_files, summary_of
 from logtiming.sources import reports, text
 
 
@@ -150,3 +150,23 @@ def test_sentences_print_doubles_as_the_jvm_does(spark):
     df = spark.createDataFrame([(4000,), (10_000_000,), (2_569_828_558,), (9_999_999,)], "v bigint")
     got = [r[0] for r in df.select(java_double_text(F.col("v"))).collect()]
     assert got == ["4000.0", "1.0E7", "2.569828558E9", "9999999.0"]
+
+
+def test_merging_new_files_twice_changes_nothing(spark):
+    texts = {"/m/a.log": INTERLEAVED, "/m/b.log": TIES, "/m/b.txt": TIES}
+    lines = lines_of(spark, texts)
+    files = files_of(spark, {s: s.rsplit("/", 1)[1] for s in texts})
+    old = files.where("source != '/m/b.txt'")
+    new = files.where("source = '/m/b.txt'")
+    root = tempfile.mkdtemp(prefix="merge-")
+    report_root = f"{root}/reports"
+    initial = process_files(spark, lines, old, f"{root}/initial", report_root)
+    written = {r.report for r in initial.where("report is not null").collect()}
+    assert written == {"a", "b"}
+    once = merge_new_files(spark, initial, lines, new, files, f"{root}/m1", report_root, written)
+    twice = merge_new_files(spark, once, lines, new, files, f"{root}/m2", report_root, written)
+    full = process_files(spark, lines, files, f"{root}/full", f"{root}/full-reports")
+    assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in full.collect())
+    assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())
+    kept = {r.report for r in reports.read_report(spark, report_root).select("report").distinct().collect()}
+    assert kept == {"a"}
