@@ -284,3 +284,114 @@ SELECT s.report, t.line_number AS lineNumber, t.time_diff_ms, nullif(t.ts_text,
        nullif(t.message, '') AS message
 FROM timed t JOIN summary s USING (source) WHERE s.report IS NOT NULL
 """
+
+
+# DuckDB SQL for the legacy form: each entry is repeated once more after every malformed
+# line inside it; copy k holds the continuations seen before its (k+1)-th malformed line.
+COMPAT_CTES_SQL = logs.PARSED_LOGS_SQL + r""",
+seen AS (
+  SELECT *, sum(CASE WHEN kind = 'malformed' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY source ORDER BY line_number ROWS UNBOUNDED PRECEDING) AS mal_seen
+  FROM owned
+),
+owned_seen AS (
+  SELECT s.*, h.mal_seen AS base_seen
+  FROM seen s JOIN seen h ON h.source = s.source AND h.line_number = s.owner AND h.kind = 'header'
+),
+copy_counts AS (
+  SELECT source, owner AS line_number, count(*) FILTER (WHERE kind = 'malformed') AS m
+  FROM owned_seen GROUP BY source, owner
+),
+copies AS (
+  SELECT h.*, unnest(range(0, c.m + 1))::INT AS copy
+  FROM headers h JOIN copy_counts c USING (source, line_number)
+),
+copy_entries AS (
+  SELECT c.source, c.line_number, c.copy, any_value(c.ts_text) AS ts_text, any_value(c.zone) AS zone,
+         any_value(c.thread) AS thread, any_value(c.ip) AS ip, any_value(c.account_id) AS account_id,
+         any_value(c.log_level) AS log_level, any_value(c.class_name) AS class_name,
+         any_value(c.class_line) AS class_line,
+         replace(any_value(c.raw_message), '"', '')
+           || coalesce(string_agg(chr(10) || replace(o.line, '"', ''), '' ORDER BY o.line_number), '') AS message
+  FROM copies c LEFT JOIN owned_seen o
+    ON o.source = c.source AND o.owner = c.line_number AND o.kind = 'continuation'
+   AND o.mal_seen - o.base_seen <= c.copy
+  GROUP BY c.source, c.line_number, c.copy
+),
+copy_times AS (
+  SELECT *, CASE WHEN regexp_matches(ts_text, '^\d{2}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}:\d{1,3}$')
+         THEN try_cast('20' || substring(ts_text, 7, 2) || '-' || substring(ts_text, 1, 2) || '-'
+                       || substring(ts_text, 4, 2) || ' ' || substring(ts_text, 10, 8) || '.'
+                       || substring(ts_text, 19) AS TIMESTAMP) END AS ts
+  FROM copy_entries
+),
+copy_timed AS (
+  SELECT *, (epoch_ms(next_ts) - epoch_ms(ts))::DOUBLE AS time_diff_ms FROM (
+    SELECT *, CASE WHEN ts IS NOT NULL THEN lead(ts) OVER (
+      PARTITION BY source, thread, ts IS NULL ORDER BY ts, line_number, copy) END AS next_ts
+    FROM copy_times)
+),
+c_line_counts AS (SELECT source, count(*) AS line_count FROM lines GROUP BY source),
+c_totals AS (SELECT source, thread, sum(time_diff_ms) AS total FROM copy_timed GROUP BY ALL),
+c_thread_best AS (
+  SELECT source, thread AS top_thread, total AS top_thread_ms FROM c_totals WHERE total IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source ORDER BY total DESC, thread) = 1
+),
+c_message_best AS (
+  SELECT source, message AS top_message, c AS top_message_count
+  FROM (SELECT source, message, count(*) AS c FROM copy_timed GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY source ORDER BY c DESC, message) = 1
+),
+c_stall_best AS (
+  SELECT source, line_number AS stall_line, time_diff_ms AS stall_ms FROM copy_timed WHERE time_diff_ms IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source ORDER BY time_diff_ms DESC, line_number, copy) = 1
+),
+c_file_entries AS (SELECT source, count(*) AS n_entries, count(time_diff_ms) AS n_gaps FROM copy_timed GROUP BY source),
+c_names AS (
+  SELECT source, regexp_replace(file_name, '\.[^.]*$', '') AS name,
+         count(*) OVER (PARTITION BY regexp_replace(file_name, '\.[^.]*$', '')) AS holders
+  FROM log_files
+),
+c_summary AS (
+  SELECT f.source, (coalesce(lc.line_count, 0) + 1)::BIGINT AS line_count, top_thread, top_thread_ms,
+         top_message, top_message_count, stall_line, stall_ms,
+         CASE WHEN coalesce(n_entries, 0) = 0 THEN 'no_entries' WHEN n_gaps = 0 THEN 'no_gaps' ELSE 'ok' END
+           AS status,
+         CASE WHEN coalesce(n_entries, 0) > 0 AND holders = 1 THEN name END AS report
+  FROM log_files f
+  LEFT JOIN c_line_counts lc USING (source) LEFT JOIN c_thread_best USING (source)
+  LEFT JOIN c_message_best USING (source) LEFT JOIN c_stall_best USING (source)
+  LEFT JOIN c_file_entries USING (source) LEFT JOIN c_names USING (source)
+)
+"""
+
+COMPAT_ENTRIES_SQL = "WITH " + COMPAT_CTES_SQL + """
+SELECT source, line_number, ts_text, zone, thread, ip, account_id, log_level, class_name, class_line, message, copy
+FROM copy_entries
+"""
+
+COMPAT_SUMMARY_SQL = "WITH " + COMPAT_CTES_SQL + f"""
+SELECT source, line_count, top_thread, top_thread_ms,
+  'Thread with maximum total time difference: ' || top_thread || ' with total time taken: '
+    || {_java_double_sql("top_thread_ms::BIGINT")} || ' ms' AS max_thread_execution,
+  top_message, top_message_count,
+  'Log message printed maximum times: ' || top_message || ' with count: ' || top_message_count::VARCHAR
+    AS most_frequent_message,
+  stall_line, stall_ms,
+  'Maximum time a thread stopped at a line: ' || stall_line::VARCHAR || ' with time difference: '
+    || {_java_double_sql("stall_ms::BIGINT")} || ' ms' AS max_thread_stop_time,
+  status
+FROM c_summary
+"""
+
+COMPAT_REPORT_ROWS_SQL = "WITH " + COMPAT_CTES_SQL + r"""
+SELECT s.report, t.line_number AS lineNumber, t.copy, t.time_diff_ms,
+       nullif(regexp_replace(t.ts_text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS timestamp_initial,
+       nullif(regexp_replace(t.thread, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS thread,
+       nullif(regexp_replace(t.account_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS accountId,
+       nullif(regexp_replace(t.log_level, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS logLevel,
+       nullif(regexp_replace(t.class_name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS className,
+       nullif(regexp_replace(t.class_line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS classLineNumber,
+       nullif(regexp_replace(t.message, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS message
+FROM copy_timed t JOIN c_summary s USING (source) WHERE s.report IS NOT NULL
+"""
