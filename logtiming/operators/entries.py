@@ -120,9 +120,9 @@ def locate_lines(base: DataFrame, count_malformed: bool = False) -> DataFrame:
     """Distinct physical lines with their kind and the header that owns them.
 
     ``base`` comes from :func:`bucketed_lines` (persist it when it feeds several jobs).
-    Columns: ``source, line_number, line, kind, owner`` where ``owner`` is a struct
-    ``(entry_line, thread, tb, ts)`` of the latest header at or before the line (null for
-    lines before a file's first header).  With ``count_malformed`` a ``malformed_seen``
+    Columns: ``source, line_number, line, kind, owner`` where ``owner`` is the ``hdr`` key
+    (see :func:`bucketed_lines`) of the latest header at or before the line (null for lines
+    before a file's first header).  With ``count_malformed`` a ``malformed_seen``
     column counts the malformed lines at or before each line in its file.
     """
     in_bucket = Window.partitionBy("source", "bucket").orderBy("line_number")
