@@ -1,4 +1,7 @@
-"""Small log files used by the tests, with the values expected from the parsing rules."""
+"""Small log files used by the tests, with the values expected from the parsing rules.
+
+All of these log lines are made up for the tests, malformed and truncated lines included.
+"""
 
 INTERLEAVED = "\n".join(
     [

@@ -14,7 +14,7 @@ from logtiming.operators.entries import ParsedLogs
 
 @st.composite
 def log_texts(draw):
-    """A random log: headers of a few threads, continuations, malformed and blank lines."""
+    """A random log made up for the test: headers of a few threads, continuations, malformed and blank lines."""
     kinds = draw(st.lists(st.sampled_from(["header", "header", "header", "cont", "blank", "bad", "tab"]), min_size=1, max_size=30))
     lines = []
     for kind in kinds:

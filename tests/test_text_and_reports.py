@@ -26,7 +26,7 @@ def _write_logs(folder: str, files: dict[str, bytes]) -> list[str]:
     return paths
 
 
-# Log texts with a byte-order mark, carriage returns, blank lines and a very long line.
+# Log texts made up for the tests: a byte-order mark, carriage returns, blank lines and a very long line.
 TEXTS = {
     "a/app one.log": ("﻿" + INTERLEAVED + "\n").encode(),
     "b/ties.log": ("\r\n".join(TIES.split("\n")) + "\r\n").encode(),
@@ -90,6 +90,7 @@ def _report_table(spark, texts):
 
 
 def test_reports_round_trip_exactly(spark):
+    # Made up for the test: quotes, commas, tabs, non-ASCII text and empty fields.
     odd = (
         '[04-01-25 10:00:00:000 UTC] [t] [ip] [] INFO  c.A:1 -  spaced, "quoted", tab\there ü 😀 \n'
         "  indented continuation, with comma\n"
