@@ -1,19 +1,17 @@
-"""Connected components of accounts linked through shared client addresses.
-
-Accounts and addresses are the nodes of one graph and every entry carrying both links
-them.  Components are found by repeated min-label propagation with pointer jumping, all
-as DataFrame joins and aggregations: each round every node takes the smallest label among
-itself and its neighbours, then the label of its label.  The rounds needed grow with the
-logarithm of the component diameter in practice; lineage is cut with ``checkpoint()`` each
-round so long runs neither grow their plans nor lose work when an executor is lost.
+"""Connected components, and those of accounts linked through shared client addresses.
+
+Components are found by alternating large-star and small-star steps (Kiveris et al., 2014).
+Each step is a grouped minimum and a join, and the number of steps grows with the square of
+the logarithm of the largest component, also on long chains.  Every round is written to the
+shared folder, so plans stay short and a lost executor loses no finished round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtiming.session import shared_root
+from logtiming.session import run_folder
 
 # Node ids: a kind prefix and the value, so account ids sort before addresses and the
 # smallest label of a component that has an account is its smallest account.
@@ -25,14 +23,56 @@ def _named_account(col):
     return ~col.isin("", "-")
 
 
-def account_ip_components(entries: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(spark: SparkSession, links: DataFrame, left: str, right: str) -> DataFrame:
+    """``node, component`` for every node of the undirected ``links``.
+
+    ``component`` is the smallest node that links reach.  Nodes may be of any ordered type;
+    repeated links and links of a node with itself are allowed.
+    """
+    root = run_folder(spark, "components")
+    ends = links.select(F.col(left).alias("node"), F.col(right).alias("other"))
+    nodes = ends.select("node").unionByName(ends.select(F.col("other").alias("node"))).where("node is not null").distinct()
+    edges = (
+        ends.where("node != other").select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+    )
+    before, step = None, 0
+    while True:
+        edges.write.parquet(f"{root}/{step}")
+        edges = spark.read.schema(edges.schema).parquet(f"{root}/{step}")
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before, step = state, step + 1
+        edges = _small_star(_large_star(edges))
+    return nodes.join(edges, "node", "left").select("node", F.coalesce("other", "node").alias("component"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Tie every larger neighbour of a node to the smallest node around it."""
+    around = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    least = around.groupBy("node").agg(F.min("other").alias("least"))
+    return (
+        around.join(least, "node")
+        .where("other > node")
+        .select(F.col("other").alias("node"), F.least("least", "node").alias("other"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    neighbours = edges.join(least, "node").where("other != least").select(F.col("other").alias("node"), F.col("least").alias("other"))
+    return neighbours.unionByName(least.withColumnRenamed("least", "other")).distinct()
+
+
+def account_ip_components(entries: DataFrame) -> DataFrame:
     """``account_id, component, accounts, ips`` for every named account.
 
     ``component`` is the smallest account id (code-point order) of the account's component;
     ``accounts`` and ``ips`` count its accounts and addresses.  An account never seen with
     an address is a component of its own with no addresses.
     """
-    shared_root(entries.sparkSession)
     named = entries.where(_named_account(F.col("account_id")))
     links = (
         named.where(F.col("ip") != "")
@@ -42,34 +82,13 @@ def account_ip_components(entries: DataFrame, max_rounds: int = 64) -> DataFrame
         )
         .distinct()
     )
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).checkpoint()
-    nodes = (
+    linked = connected_components(entries.sparkSession, links, "a", "b")
+    alone = (
         named.select(F.concat(F.lit(ACCOUNT_PREFIX), "account_id").alias("node"))
-        .unionByName(links.select(F.col("b").alias("node")))
         .distinct()
+        .join(linked.select("node"), "node", "left_anti")
     )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        lowest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (
-            lowest.alias("x")
-            .join(lowest.alias("y"), F.col("x.label") == F.col("y.node"), "left")
-            .select(F.col("x.node").alias("node"), F.least(F.col("x.label"), F.col("y.label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    labels = linked.unionByName(alone.select("node", F.col("node").alias("component"))).withColumnRenamed("component", "label")
     is_account = F.col("node").startswith(ACCOUNT_PREFIX)
     sizes = labels.groupBy("label").agg(
         F.sum(F.when(is_account, 1).otherwise(0)).cast("bigint").alias("accounts"),
