@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import files_of, lines_of
+from log_tables import files_of, lines_of
 from logs import HEADER_CASES, HEADER_PREFIX, INTERLEAVED, MALFORMED_INSIDE, OUT_OF_ORDER, TIES
 from pyspark.sql import functions as F
 

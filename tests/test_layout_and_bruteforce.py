@@ -7,7 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import bruteforce as bf
-from conftest import lines_of
+from log_tables import lines_of
 from logs import INTERLEAVED, MALFORMED_INSIDE, OUT_OF_ORDER, TIES
 from pyspark.sql import functions as F
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import files_of, lines_of
+from log_tables import files_of, lines_of
 from logs import INTERLEAVED, MALFORMED_INSIDE, OUT_OF_ORDER, TIES
 
 from logtiming.operators import metrics

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import bruteforce as bf
-from conftest import lines_of
+from log_tables import lines_of
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
