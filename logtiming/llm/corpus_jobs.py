@@ -19,8 +19,8 @@ from logtiming.session import read_table
 
 
 def tokenizer_path() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The ranks of the byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

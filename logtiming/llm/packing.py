@@ -18,13 +18,13 @@ documents of their own; other columns are ignored; an empty table gives an empty
 
 from __future__ import annotations
 
-import os
-import re
+import base64
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,69 +34,40 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 0
 #: Rows of one file that get their ranks together.
 RANKED_ROWS = 1 << 16
-_CACHED_WORDS = 400_000
-_UNSURE = re.compile(r"\s | \s")
+#: How byte-level BPE cuts text before merging: contractions, letters, digits, other marks, white space.
+_PRETOKENS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-class WordCachingEncoder:
-    """Token ids of whole texts, as little-endian 32-bit bytes, with each spaced word encoded once.
-
-    Byte-level tokenizers never join a word to the one before a space, so a text is its words'
-    ids in a row.  Texts where a space touches other white space are encoded whole.
-    """
-
-    def __init__(self, specification: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(specification)
-        # Strings that look like control tokens are ordinary text in a document.
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
-
-    def encode(self, text: str) -> bytes:
-        if _UNSURE.search(text):
-            return self._ids([text])[0]
-        first, *words = text.split(" ")
-        known = self._known
-        new = list(set(words).difference(known))
-        if new:
-            if len(known) + len(new) > _CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._ids([" " + word for word in new]), strict=True))
-        return self._ids([first])[0] + b"".join(map(known.__getitem__, words))
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The vocabulary of a byte-level BPE tokenizer: a line per token, in base64, with its id."""
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep_ids: bool = True) -> DataFrame:
     """Each document's pieces: doc_id, piece, start, length, ids_crc32 and, if kept, ids.
 
-    ``tokenizer`` is the path of a tokenizers file, read here and sent along.  The first piece of
-    a long document takes what full pieces leave.
+    ``tokenizer`` is the path of a rank file (see ``read_ranks``), read here and sent along.  Strings
+    that look like control tokens are ordinary text.  The first piece of a long document takes what
+    full pieces leave.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        specification = file.read()
-    end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
+    ranks = read_ranks(tokenizer)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * keep_ids
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordCachingEncoder(specification)
+        encoding = tiktoken.Encoding("documents", pat_str=_PRETOKENS, mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
             for part in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
                 rows = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True):
-                    ids = encoder.encode(text.as_py() or "") + end
-                    length = len(ids) // 4
+                    ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], dtype="<i4")
+                    length = len(ids)
                     edges = [0, *range(length % capacity or capacity, length + 1, capacity)]
                     for piece, (low, high) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                        own = ids[4 * low : 4 * high]
-                        rows.append((doc_id, piece, low, high - low, zlib.crc32(own), np.frombuffer(own, dtype="<i4") if keep_ids else None))
+                        own = ids[low:high]
+                        rows.append((doc_id, piece, low, high - low, zlib.crc32(own), own if keep_ids else None))
                 columns = list(zip(*rows, strict=True)) or [()] * 6
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns[: len(names)], types, strict=False)], names=names)
 

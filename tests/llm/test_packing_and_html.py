@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from logtiming.llm.html_text import extract_text, main_text
 from logtiming.llm.packing import pack_documents, packing_plan
 
-TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def test_plans_place_every_piece_and_waste_little():
@@ -43,7 +43,7 @@ def test_pieces_hold_the_tokenizers_own_ids(spark):
     texts = odd + [" ".join(rng.choice(["the", "xyzzy,", "Été", "42.", "a\nb", "-"]) for _ in range(rng.randrange(5000))) for _ in range(30)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(0, odd[0], "x")], "doc_id long, text string, length string")
     rows = pack_documents(spark, docs, TOKENIZER).collect()
-    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer = Tokenizer.from_file(TOKENIZER.replace(".tiktoken", ".json"))
     tokenizer.encode_special_tokens = True
     pieces = {}
     for row in rows:
