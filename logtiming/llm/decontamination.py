@@ -21,12 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtiming.llm.joins import SENT_ROWS, sent_if_small
 from logtiming.llm.text_columns import bound, lowered_ascii, run_hashes
 from logtiming.session import run_folder
 
 WINDOW = 10
-#: Benchmark tables of up to this many rows are sent to every executor; larger ones are shuffled.
-SENT_ROWS = 200_000
 
 # A-Z count as letters, so that words can be counted without lower-casing first.
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -52,10 +51,6 @@ def _winnowed(hashes: Column, window: int) -> Column:
     return F.array_distinct(bound(run_hashes(hashes, size), least))
 
 
-def _sent(side: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(side) if side.limit(limit + 1).count() <= limit else side
-
-
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """item_id, n_words, hashes of the item's words, and the length and hash of each window."""
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), _word_hashes(F.col("text")).alias("hashes"))
@@ -77,7 +72,7 @@ def contamination(
     key = ["doc_id", "text_hash"]
     long_hashes = windows.where(F.col("length") == window).select(F.explode(_winnowed(F.col("hashes"), window)).alias("hash"))
     short_hashes = windows.where(F.col("length") < window).select(F.col("window_hash").alias("hash"))
-    wanted = _sent(long_hashes.unionByName(short_hashes).distinct(), sent_rows)
+    wanted = sent_if_small(long_hashes.unionByName(short_hashes).distinct(), sent_rows)
     # Items shorter than a window are looked for at their own lengths, of which there are few.
     asked = docs.select(*key, _word_hashes(F.col("text")).alias("hashes")).where(F.size("hashes") > 0)
     fingerprints = _winnowed(F.col("hashes"), window)
@@ -89,7 +84,7 @@ def contamination(
     suspects = spark.read.parquet(f"{root}/suspects")
 
     same = [docs[name].eqNullSafe(suspects[name]) for name in key]
-    suspected = docs.join(_sent(suspects, sent_rows), same, "left_semi").distinct()
+    suspected = docs.join(sent_if_small(suspects, sent_rows), same, "left_semi").distinct()
     runs = F.array(*[F.struct(F.lit(n).alias("length"), run_hashes(F.col("hashes"), n).alias("runs")) for n in lengths])
     places = (
         suspected.select(*key, _word_hashes(F.col("text")).alias("hashes"))
@@ -98,7 +93,7 @@ def contamination(
         .select(*key, F.col("run.length").alias("length"), F.posexplode("run.runs").alias("place", "window_hash"))
     )
     by_window = windows.groupBy("length", "window_hash").agg(F.collect_set("item_id").alias("items"))
-    hits = places.join(_sent(by_window, sent_rows), ["length", "window_hash"])
+    hits = places.join(sent_if_small(by_window, sent_rows), ["length", "window_hash"])
     found = hits.groupBy(*key).agg(
         F.sort_array(F.collect_set(F.struct("place", "length"))).alias("places"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),

@@ -47,6 +47,7 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
+from logtiming.llm.joins import sent_if_small
 from logtiming.session import run_folder
 
 #: Column, and the header that holds it.
@@ -245,7 +246,7 @@ def _record(row: dict) -> bytes:
     return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
 
 
-def page_records(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
+def page_records(spark: SparkSession, pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     """One record per page (page_id, url, html).
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the smallest page_id is a
@@ -256,11 +257,14 @@ def page_records(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
         F.col("page_id").cast("bigint").alias("page_id"), "url", payload.alias("payload"), F.octet_length(payload).cast("bigint").alias("payload_bytes"),
         F.sha2(payload, 256).alias("digest"),
     )
-    # Only payloads that occur again take part in the join.
+    # Only payloads that occur again take part in the join, so that pages seldom have to be shuffled.
     repeated = (
         rows.where(F.col("payload_bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("times"))
         .where("times > 1 and first_id is not null").select("digest", "first_id")
     )
+    path = f"{run_folder(spark, 'archives')}/repeated"
+    repeated.write.parquet(path)
+    repeated = sent_if_small(spark.read.parquet(path))
 
     def page(column: str) -> Column:
         return F.concat(F.lit("urn:page:"), F.col(column))
@@ -286,7 +290,7 @@ def archive_pages(spark: SparkSession, pages: DataFrame, folder: str | None = No
     """
     folder = folder or run_folder(spark, "archives")
     register(spark)
-    page_records(pages).write.format("warc").mode("append").save(folder)
+    page_records(spark, pages).write.format("warc").mode("append").save(folder)
 
     def page_id(column: str) -> Column:
         return F.regexp_replace(column, "^urn:page:", "").cast("bigint")
