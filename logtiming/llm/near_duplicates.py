@@ -152,9 +152,9 @@ def _likely_pairs(members: DataFrame, percent: int, block: int) -> DataFrame:
         if len(left) and len(right):
             bucket = np.frombuffer(b"".join(right["sketch"]), dtype=np.uint8).reshape(len(right), -1)
             names, groups = right["text_set"].to_numpy(), right["component"].to_numpy()
-            # Six standard deviations below the wanted share of equal bins.
+            # Four standard deviations below the wanted share of equal bins: 3 in 100,000 links fall short.
             share = percent / 100
-            least = bucket.shape[1] * (share - 6 * np.sqrt(share * (1 - share) / bucket.shape[1]))
+            least = bucket.shape[1] * (share - 4 * np.sqrt(share * (1 - share) / bucket.shape[1]))
             for name, group, sketch in zip(left["text_set"], left["component"], left["sketch"], strict=True):
                 equal = (bucket == np.frombuffer(sketch, dtype=np.uint8)).sum(axis=1)
                 for other in names[(equal >= least) & (groups != group)]:
