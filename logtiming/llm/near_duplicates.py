@@ -11,7 +11,7 @@ least ``similarity``; every link that counts is confirmed on the full sets.
    smallest class to each other member (a star), never all pairs.
 4. A star misses links between two members that are both unlike its centre.  Where a bucket still
    spans several components, the members outside the centre's component are compared with the
-   bucket in blocks, on 8-bit sketches, and only likely pairs are confirmed.
+   bucket, block by block, on 8-bit sketches of their bins, and only likely pairs are confirmed.
 
 With 30 bands of 6 rows, a pair at similarity 0.85 misses every bucket with probability 7e-7.
 
@@ -37,8 +37,10 @@ from logtiming.session import run_folder
 
 BANDS = 30
 ROWS = 6
-#: Members outside the centre's component are compared with their bucket in blocks of this many.
-BLOCK = 1024
+#: Members of a bucket are compared in blocks of this many on either side.
+BLOCK = 2048
+#: Bins of a sketch.  A set with far fewer shingles has nearly all of them in its sketch.
+SKETCH_BINS = 512
 
 _SIGNATURES = "doc_id bigint, n_shingles bigint, text_set string, bands array<bigint>, sketch binary"
 
@@ -64,6 +66,33 @@ def signature(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
     return values
 
 
+def sketched(shingles: np.ndarray) -> bytes:
+    """One byte per bin for a sorted, non-empty set: 1 to 254 from its smallest hash, 0 if it is empty."""
+    place = ((shingles >> np.uint64(32)) * np.uint64(SKETCH_BINS)) >> np.uint64(32)
+    first = np.concatenate(([True], place[1:] != place[:-1]))
+    sketch = np.zeros(SKETCH_BINS, dtype=np.uint8)
+    sketch[place[first].astype(np.int64)] = mixed(shingles[first]) % np.uint64(254) + np.uint64(1)
+    return sketch.tobytes()
+
+
+def likely(sketch: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Places of the ``others`` whose similarity to ``sketch`` may reach ``percent`` per cent.
+
+    The share of equal bins among the filled ones estimates the similarity.  Its variance is
+    ``s * (1 - s) * (1 / filled - 1 / union)``: none where every shingle has a bin of its own.
+    Four standard deviations and one bin are allowed for, so about 3 in 100,000 links fall short.
+    """
+    share = percent / 100
+    filled = sketch > 0
+    equal = np.count_nonzero(others == np.where(filled, sketch, np.uint8(255)), axis=1)
+    # A quarter of the wanted share is below every bound used here, and few others reach it.
+    near = np.flatnonzero((equal >= share / 4 * filled.sum() - 1) & (100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)))
+    either = np.count_nonzero((others[near] > 0) | filled, axis=1)
+    union = (sizes[near] + size) / (1 + share)
+    spread = np.sqrt(share * (1 - share) * np.maximum(1 / either - 1 / union, 0))
+    return near[equal[near] >= either * (share - 4 * spread) - 1]
+
+
 def _digest(shingles: np.ndarray) -> str | None:
     """128 bits that only equal sets share; null for an empty set."""
     if not len(shingles):
@@ -72,7 +101,7 @@ def _digest(shingles: np.ndarray) -> str | None:
 
 
 def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Per document: its set's size and digest, one key per band, and an 8-bit sketch of all bins."""
+    """Per document: its set's size and digest, one key per band, and a sketch."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         orders = _borrow_orders(bands * rows)
@@ -89,7 +118,7 @@ def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFra
                 digests.append(_digest(found))
                 values = mixed(signature(found, orders))
                 keys.append(mixed((values.reshape(bands, rows) * weights).sum(axis=1, dtype=np.uint64)).view(np.int64))
-                sketches.append((values >> np.uint64(56)).astype(np.uint8).tobytes())
+                sketches.append(sketched(found))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -143,34 +172,39 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 def _likely_pairs(members: DataFrame, percent: int, block: int) -> DataFrame:
     """Pairs of one bucket in different components whose sketches nearly reach the similarity.
 
-    ``members`` has bucket, text_set, component, centre_component and sketch.  Members outside the
-    centre's component are dealt into blocks, and each block meets the bucket in one task.
+    ``members`` has bucket, text_set, component, centre_component, n_shingles and sketch.  Members
+    outside the centre's component meet the whole bucket.  Both sides are dealt into blocks and each
+    pair of blocks is one group, so a group's size has a bound however large the bucket is.
     """
 
     def compared(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple[str, str]] = []
         if len(left) and len(right):
-            bucket = np.frombuffer(b"".join(right["sketch"]), dtype=np.uint8).reshape(len(right), -1)
-            names, groups = right["text_set"].to_numpy(), right["component"].to_numpy()
-            # Four standard deviations below the wanted share of equal bins: 3 in 100,000 links fall short.
-            share = percent / 100
-            least = bucket.shape[1] * (share - 4 * np.sqrt(share * (1 - share) / bucket.shape[1]))
-            for name, group, sketch in zip(left["text_set"], left["component"], left["sketch"], strict=True):
-                equal = (bucket == np.frombuffer(sketch, dtype=np.uint8)).sum(axis=1)
-                for other in names[(equal >= least) & (groups != group)]:
-                    found.append((min(name, other), max(name, other)))
+            others = np.frombuffer(b"".join(right["sketch"]), dtype=np.uint8).reshape(len(right), -1)
+            names, groups, sizes = (right[name].to_numpy() for name in ("text_set", "component", "n_shingles"))
+            for name, group, size, sketch in zip(left["text_set"], left["component"], left["n_shingles"], left["sketch"], strict=True):
+                near = likely(np.frombuffer(sketch, dtype=np.uint8), size, others, sizes, percent)
+                found.extend((min(name, other), max(name, other)) for other in names[near[groups[near] != group]])
         return pd.DataFrame(found, columns=["a", "b"])
 
     outside = members.where("component != centre_component")
-    blocks = outside.groupBy("bucket").agg((F.floor(F.count("*") / block) + 1).cast("int").alias("blocks"))
-    asking = outside.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("text_set"), "blocks").cast("int"))
-    asked = members.join(blocks, "bucket").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    # Fresh aliases keep the two sides of one table apart.
-    columns = [F.col(name).alias(name) for name in ("bucket", "block", "text_set", "component", "sketch")]
+    asking_blocks = outside.groupBy("bucket").agg(F.ceil(F.count("*") / block).cast("int").alias("asking_blocks"))
+    asked_blocks = members.groupBy("bucket").agg(F.ceil(F.count("*") / block).cast("int").alias("asked_blocks"))
+    blocks = asking_blocks.join(asked_blocks, "bucket")
+
+    def dealt(rows: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        return (
+            rows.join(blocks, "bucket")
+            .withColumn(own, F.pmod(F.xxhash64("text_set"), own_blocks).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1)))
+            # Fresh aliases keep the two sides of one table apart.
+            .select([F.col(c).alias(c) for c in ("bucket", "asking", "asked", "text_set", "component", "n_shingles", "sketch")])
+            .groupBy("bucket", "asking", "asked")
+        )
+
     return (
-        asking.select(columns)
-        .groupBy("bucket", "block")
-        .cogroup(asked.select(columns).groupBy("bucket", "block"))
+        dealt(outside, "asking", "asking_blocks", "asked", "asked_blocks")
+        .cogroup(dealt(members, "asked", "asked_blocks", "asking", "asking_blocks"))
         .applyInPandas(compared, "a string, b string")
         .distinct()
     )
@@ -224,7 +258,9 @@ def near_duplicates(
         )
     )
     open_buckets = placed.where("component != centre_component").select("bucket").distinct()
-    sketches = hashed.join(involved, "text_set", "left_semi").groupBy("text_set").agg(F.first("sketch").alias("sketch"))
+    sketches = hashed.join(involved, "text_set", "left_semi").groupBy("text_set").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+    )
     unsettled = stored("unsettled", placed.join(open_buckets, "bucket", "left_semi").join(sketches, "text_set"))
     more = stored("more", _likely_pairs(unsettled, percent, block).join(star, ["a", "b"], "left_anti"))
     late = stored("late-links", _confirmed(more, texts, percent))

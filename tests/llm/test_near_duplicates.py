@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import math
 import random
 
+import numpy as np
 import pytest
 
-from logtiming.llm.near_duplicates import near_duplicates
+from logtiming.llm.near_duplicates import likely, near_duplicates, sketched
 
 
 def brute(rows, percent=85):
@@ -63,3 +65,17 @@ def test_empty_table_and_null_ids(spark):
     assert near_duplicates(spark, spark.createDataFrame([], schema), 85).count() == 0
     rows = near_duplicates(spark, spark.createDataFrame([(None, "a b"), (3, "a b"), (None, "c")], schema)).collect()
     assert sorted((r.component_id is None, r.component_id or 0) for r in rows) == [(False, 3), (False, 3), (True, 0)]
+
+
+def test_sketches_keep_links_and_turn_away_less_similar_pairs():
+    rng = np.random.default_rng(3)
+    for size in (1, 4, 40, 300, 5000):
+        # Two sets of `part` hashes each, out of a union of `size`.
+        for part, least, most in ((math.ceil(0.925 * size), 40, 40), (int(0.85 * size), 0, 4)):
+            found = 0
+            for _ in range(40 if part else 0):
+                union = rng.integers(0, 1 << 64, size, dtype=np.uint64)
+                one, other = np.sort(union[:part]), np.sort(union[size - part :])
+                others = np.frombuffer(sketched(other), dtype=np.uint8).reshape(1, -1)
+                found += len(likely(np.frombuffer(sketched(one), dtype=np.uint8), part, others, np.array([part]), 85))
+            assert least <= found <= most
