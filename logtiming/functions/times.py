@@ -57,6 +57,11 @@ def floor_millis_between(later: Column, earlier: Column) -> Column:
     return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1000)).cast("bigint")
 
 
+def longer_than(later: Column, earlier: Column, ms: int) -> Column:
+    """Whether more than ``ms`` milliseconds lie between two instants, to the microsecond."""
+    return F.unix_micros(later) - F.unix_micros(earlier) > F.lit(ms * 1000)
+
+
 def truncate_utc(ts: Column, unit_ms: int) -> Column:
     """``ts`` truncated to a whole minute, hour or other unit counted from the epoch in UTC."""
     return F.timestamp_millis(F.floor(F.unix_millis(ts) / F.lit(unit_ms)).cast("bigint") * F.lit(unit_ms))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtiming.functions.fields import trim_control
-from logtiming.functions.times import HOUR_MS, MINUTE_MS, floor_millis_between, millis_between, truncate_utc
+from logtiming.functions.times import HOUR_MS, MINUTE_MS, floor_millis_between, longer_than, millis_between, truncate_utc
 from logtiming.operators.ordered import count_before, previous_in_order
 
 ERROR = "ERROR"
@@ -289,9 +289,8 @@ def late_shipped_entries(entries: DataFrame, lag_ms: int = 3_600_000) -> DataFra
     """Entries whose header line reached the shipper more than ``lag_ms`` after the entry's time."""
     lag = floor_millis_between(F.col("read_at"), F.col("ts"))
     return (
-        entries.where(F.col("ts").isNotNull() & F.col("read_at").isNotNull())
+        entries.where(longer_than(F.col("read_at"), F.col("ts"), lag_ms))
         .select("source", "line_number", "thread", "ts", "read_at", lag.alias("lag_ms"))
-        .where(F.col("lag_ms") > lag_ms)
     )
 
 

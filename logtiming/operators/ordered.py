@@ -11,10 +11,33 @@ first when it is expensive to recompute.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def from_neighbour(
+    buckets: DataFrame, keys: list[str], bucket: str, value: str, step: Callable[[str], Column], name: str, span: int = 3600
+) -> DataFrame:
+    """``keys, bucket, name``: ``value`` of the key's next (``F.lead``) or previous (``F.lag``) bucket.
+
+    ``buckets`` has one row per key and non-empty bucket.  A busy key has so many of them that they
+    are split once more: the window runs within ``span`` buckets, and a table with one row per span
+    links each span's edge to its neighbour.
+    """
+    edge = F.min_by if step is F.lead else F.max_by
+    spans = buckets.select(*keys, F.col(bucket), F.col(value).alias("_value"), F.floor(F.col(bucket) / span).alias("_span"))
+    edges = spans.groupBy(*keys, "_span").agg(edge("_value", bucket).alias("_edge"))
+    carry = edges.select(*keys, "_span", step("_edge").over(Window.partitionBy(*keys).orderBy("_span")).alias("_beyond"))
+    within = step("_value").over(Window.partitionBy(*keys, "_span").orderBy(bucket))
+    return (
+        spans.withColumn("_near", within)
+        .join(carry, [*keys, "_span"], "left")
+        .select(*keys, bucket, F.coalesce("_near", "_beyond").alias(name))
+    )
+
+
 def previous_in_order(df: DataFrame, keys: list[str], bucket: str, order: list[str], payload: Column) -> DataFrame:
     """Add ``prev``: ``payload`` of the row before each row in ``order`` within its key.
 
@@ -24,12 +47,8 @@ def previous_in_order(df: DataFrame, keys: list[str], bucket: str, order: list[s
     in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order)
     local = df.withColumn("_prev_here", F.lag(payload).over(in_bucket))
     ranked = F.struct(*[F.col(c) for c in order], payload.alias("_payload"))
-    last = df.groupBy(*keys, bucket).agg(F.max(ranked).alias("_last"))
-    carry = last.select(
-        *keys,
-        bucket,
-        F.lag("_last._payload").over(Window.partitionBy(*keys).orderBy(bucket)).alias("_carry"),
-    )
+    last = df.groupBy(*keys, bucket).agg(F.max(ranked)["_payload"].alias("_last"))
+    carry = from_neighbour(last, keys, bucket, "_last", F.lag, "_carry")
     return (
         local.join(carry, [*keys, bucket], "left")
         .withColumn("prev", F.coalesce(F.col("_prev_here"), F.col("_carry")))

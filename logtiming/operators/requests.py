@@ -8,10 +8,10 @@ downloaded very often still spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtiming.functions.times import floor_millis_between, utc_date
+from logtiming.functions.times import floor_millis_between, longer_than, utc_date
 from logtiming.operators.ordered import latest_at_or_before, previous_in_order
 
 PROCESS, DOWNLOAD = "process", "download"
@@ -36,10 +36,17 @@ def process_answers(requests: DataFrame, files: DataFrame, summary: DataFrame) -
     """One row per process request: the matched file's summary, or why there is none.
 
     A file matches when its name equals the requested name exactly and it was uploaded at
-    or before the request.
+    or before the request.  Only a name's two earliest uploads are looked at: they tell none, one
+    and several apart, so a common name does not multiply its requests by its uploads.
     """
     asked = requests.where(F.col("action") == PROCESS).select("request_id", "file_name", "requested_at")
-    uploads = files.select(F.col("file_name").alias("f_name"), "source", "uploaded_at")
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("uploaded_at", "source"))
+    uploads = (
+        files.where(F.col("uploaded_at").isNotNull() & F.col("source").isNotNull())
+        .withColumn("place", place)
+        .where("place <= 2")
+        .select(F.col("file_name").alias("f_name"), "source", "uploaded_at")
+    )
     matched = asked.join(
         uploads,
         (F.col("file_name") == F.col("f_name")) & (F.col("uploaded_at") <= F.col("requested_at")),
@@ -141,7 +148,6 @@ def duplicate_submissions(requests: DataFrame, within_ms: int = 10_000, bucket_m
     linked = previous_in_order(named, ["file_name"], "hb", ["requested_at", "request_id"], payload)
     delay = floor_millis_between(F.col("requested_at"), F.col("prev.requested_at"))
     return (
-        linked.where(F.col("prev").isNotNull())
+        linked.where(~longer_than(F.col("requested_at"), F.col("prev.requested_at"), within_ms))
         .select("request_id", "file_name", F.col("prev.request_id").alias("previous_id"), delay.alias("delay_ms"))
-        .where(F.col("delay_ms") <= within_ms)
     )

@@ -11,6 +11,7 @@ rows on one task.  The entries arrive partitioned by ``(source, thread, tb)`` wh
 is a short time bucket, so the window runs per bucket.  Only the last entry of each bucket
 lacks its successor; a small table with the first timestamp of every non-empty bucket
 supplies it (the next bucket's first entry is the successor, since buckets follow time).
+That table is split by hours in turn, so a thread that writes every second has no long sort.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from logtiming.functions.times import millis_between
 from logtiming.operators.entries import ENTRY_COLUMNS, ParsedLogs
+from logtiming.operators.ordered import from_neighbour
 
 TIMED_COLUMNS = [*ENTRY_COLUMNS, "ts", "next_ts", "time_diff_ms"]
 
@@ -43,12 +45,7 @@ def with_next_timestamp(entries: DataFrame, firsts: DataFrame, compat: bool = Fa
     )
     stepped = entries.withColumn("next_here", F.lead(successor).over(in_bucket))
 
-    following = firsts.select(
-        "source",
-        "thread",
-        "tb",
-        F.lead("first").over(Window.partitionBy("source", "thread").orderBy("tb")).alias("next_bucket"),
-    )
+    following = from_neighbour(firsts, ["source", "thread"], "tb", "first", F.lead, "next_bucket")
     return (
         stepped.join(following, ["source", "thread", "tb"], "left")
         .withColumn(

@@ -507,9 +507,9 @@ FROM g GROUP BY source
 LATE_ENTRIES_SQL = _WITH + """
 late AS (
   SELECT source, line_number, thread, ts, read_at, (epoch_us(read_at) - epoch_us(ts)) // 1000 AS lag_ms
-  FROM entries WHERE ts IS NOT NULL
+  FROM entries WHERE epoch_us(read_at) - epoch_us(ts) > 3600000000
 )
-SELECT * FROM late WHERE lag_ms > 3600000
+SELECT * FROM late
 """
 
 ZONE_MIX_SQL = _WITH + """

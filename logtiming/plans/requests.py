@@ -107,10 +107,10 @@ FROM api_requests r JOIN outcomes o USING (request_id) GROUP BY ALL
 """
 
 REPEATED_SUBMISSIONS_SQL = """
-SELECT request_id, file_name, previous_id, delay_ms FROM (
+SELECT request_id, file_name, previous_id, delay_us // 1000 AS delay_ms FROM (
   SELECT request_id, file_name, lag(request_id) OVER w AS previous_id,
-         (epoch_us(requested_at) - epoch_us(lag(requested_at) OVER w)) // 1000 AS delay_ms
+         epoch_us(requested_at) - epoch_us(lag(requested_at) OVER w) AS delay_us
   FROM api_requests WHERE action = 'process' AND file_name IS NOT NULL
   WINDOW w AS (PARTITION BY file_name ORDER BY requested_at, request_id)
-) WHERE previous_id IS NOT NULL AND delay_ms <= 10000
+) WHERE previous_id IS NOT NULL AND delay_us <= 10000000
 """
