@@ -7,12 +7,14 @@ exceptions and why they are bounded.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtiming.functions.fields import trim_control
 from logtiming.functions.times import HOUR_MS, MINUTE_MS, floor_millis_between, longer_than, millis_between, truncate_utc
-from logtiming.operators.ordered import count_before, previous_in_order
+from logtiming.operators.ordered import count_before, order_statistics, previous_in_order
 
 ERROR = "ERROR"
 
@@ -258,31 +260,17 @@ def _nearest_rank(n: Column, percent: int) -> Column:
 def gap_percentiles(timed: DataFrame) -> DataFrame:
     """``source, gaps, p50, p90, p99, max_gap``: exact nearest-rank percentiles of each file's gaps.
 
-    Gaps are first counted per distinct value (a partial aggregation), then a running count
-    over the distinct values of each file picks the value at each rank.  The window holds
-    one row per distinct gap value of a file, not one per gap.
+    Gaps are counted per distinct value, and only the ranges of values that hold a wanted rank
+    are sorted.
     """
     values = (
         timed.where(F.col("time_diff_ms").isNotNull())
         .groupBy("source", F.col("time_diff_ms").alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    upto = Window.partitionBy("source").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("source")
-    ranked = values.select(
-        "source", "v", F.sum("c").over(upto).alias("cum"), F.sum("c").over(whole).alias("n")
-    )
-
-    def pick(percent: int) -> Column:
-        return F.min(F.when(F.col("cum") >= _nearest_rank(F.col("n"), percent), F.col("v")))
-
-    return ranked.groupBy("source").agg(
-        F.first("n").alias("gaps"),
-        pick(50).alias("p50"),
-        pick(90).alias("p90"),
-        pick(99).alias("p99"),
-        F.max("v").alias("max_gap"),
-    )
+    ranks = {f"p{percent}": partial(_nearest_rank, percent=percent) for percent in (50, 90, 99)}
+    found = order_statistics(values, ["source"], "v", ranks | {"max_gap": lambda n: n})
+    return found.withColumnRenamed("n", "gaps")
 
 
 def late_shipped_entries(entries: DataFrame, lag_ms: int = 3_600_000) -> DataFrame:

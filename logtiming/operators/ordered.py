@@ -71,6 +71,55 @@ def count_before(df: DataFrame, keys: list[str], bucket: str, order: list[str],
     )
 
 
+def greatest_before(df: DataFrame, keys: list[str], bucket: str, order: list[str], value: str) -> DataFrame:
+    """Add ``greatest``: the greatest ``value`` of the key's earlier rows in ``order``, null for the first."""
+    in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    tops = df.groupBy(*keys, bucket).agg(F.max(value).alias("_top"))
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tops.select(*keys, bucket, F.max("_top").over(earlier).alias("_carry"))
+    return (
+        df.withColumn("_here", F.max(value).over(in_bucket))
+        .join(carry, [*keys, bucket], "left")
+        .withColumn("greatest", F.greatest("_here", "_carry"))
+        .drop("_here", "_carry")
+    )
+
+
+def order_statistics(values: DataFrame, keys: list[str], value: str, ranks: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Per key: its number of rows ``n``, and for each name the value at a 1-based rank that depends on ``n``.
+
+    ``values`` has one row per key and distinct ``value`` (whole and not negative) with its count ``c``.
+    Values are first counted in ranges, then only the ranges that hold a wanted rank are sorted.  A
+    range holds the values of one whole square root, so neither a key's ranges nor the values of
+    a range outnumber twice the square root of its greatest value.
+    """
+    ranged = values.withColumn("_range", F.floor(F.sqrt(value)))
+    ranges = ranged.groupBy(*keys, "_range").agg(F.sum("c").alias("_in"))
+    upto = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = ranges.withColumn("_upto", F.sum("_in").over(upto)).withColumn("n", F.sum("_in").over(Window.partitionBy(*keys)))
+    below = F.col("_upto") - F.col("_in")
+    wanted = F.lit(False)
+    for rank in ranks.values():
+        wanted = wanted | ((below < rank(F.col("n"))) & (F.col("_upto") >= rank(F.col("n"))))
+    held = counted.where(wanted).select(*keys, "_range", "n", below.alias("_below"))
+    within = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = ranged.join(held, [*keys, "_range"]).withColumn("_place", F.col("_below") + F.sum("c").over(within))
+    return placed.groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        *[F.min(F.when(F.col("_place") >= rank(F.col("n")), F.col(value))).alias(name) for name, rank in ranks.items()],
+    )
+
+
+def middle(n: Column) -> Column:
+    """The rank of the lower median: half of ``n``, rounded up."""
+    return F.floor((n + 1) / 2)
+
+
+def time_slot(ts: Column, seconds: int = 600) -> Column:
+    """A bucket of ``seconds`` that grows with time."""
+    return F.floor(F.unix_seconds(ts) / seconds)
+
+
 def latest_at_or_before(
     events: DataFrame,
     probes: DataFrame,

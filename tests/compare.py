@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 
 import duckdb
 
-TABLES = ["log_lines", "log_files", "api_requests", "services"]
+TABLES = ["log_lines", "log_files", "api_requests", "services", "lock_lines", "report_writes", "log_uploads"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

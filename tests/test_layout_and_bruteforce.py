@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter, defaultdict
 
 import bruteforce as bf
@@ -103,20 +102,25 @@ def test_account_components_match_union_find(spark, small_tables):
     assert got == expected
 
 
-def test_message_templates_match_python(spark, small_tables):
-    entries = logs.entries(spark, small_tables)
-    messages = [(r.source, r.message) for r in entries.select("source", "message").collect()]
-    expected = defaultdict(lambda: [0, set(), set()])
-    for source, message in messages:
-        text = message.split("\n", 1)[0]
-        for pattern, mask in insights.TEMPLATE_MASKS:
-            text = re.sub(pattern, mask, text)
-        slot = expected[text]
-        slot[0] += 1
-        slot[1].add(message)
-        slot[2].add(source)
-    got = {r.template: (r.entries, r.messages, r.sources) for r in insights.message_templates(entries).collect()}
-    assert got == {t: (v[0], len(v[1]), len(v[2])) for t, v in expected.items()}
+def test_message_templates_recover_planted_ones(spark):
+    # Made-up accounts and messages.
+    head = "[03-10-25 10:00:00:000 UTC] [t] [10.0.0.7] [{}] INFO  a.B:1 - {}"
+    said = [
+        ("zoë-ops", 'User "zoë-ops" logged in at 10:15:59'),
+        ("mallory", 'User "mallory" logged in at 9:01:00'),
+        ("-", "User zoë-ops: failed\n  after 12 tries"),
+        ("-", "User mallory: failed\n  after 3 tries"),
+        ("-", "User mallory: failed\n  for good"),
+        ("-", "From 10.0.0.7, 0xFF"),
+    ]
+    entries = ParsedLogs(lines_of(spark, {"a.log": "\n".join(head.format(*each) for each in said)})).entries
+    got = {r.template: (r.entries, r.messages) for r in insights.message_templates(entries).collect()}
+    assert got == {
+        "User <name> logged in at <time>": (2, 2),
+        "User <name>: failed\n  after <n> tries": (2, 2),
+        "User <name>: failed\n  for good": (1, 1),
+        "From <ip>, <hex>": (1, 1),
+    }
 
 
 def test_approximate_counts_stay_within_bounds(spark, small_tables):
