@@ -1,13 +1,16 @@
 """Personal data in whole texts: e-mail and IP addresses, card and phone numbers.
 
 Exact rules give the base spans, which always stay.  Generators with high recall then propose more:
-addresses written out ("ann at mail dot org"), and numbers whose form is only near a rule's.
-Boosted trees score each proposal by its format and the words before it, and those above a
-threshold, calibrated for precision on rows kept out of the fit, are added.
+addresses written out ("ann at mail dot org"), numbers whose form is only near a rule's, and numbers
+that a rule misses because the next one stands beside them.  A run of numbers is read in every way,
+so that proposals may overlap.  Boosted trees score each by its format and the words before it.  Of
+those that touch no base span and are above a threshold, calibrated for precision on rows kept out of
+the fit, the longest are added, none over another.
 
 No labels are needed.  The corpus's own base spans, also in rewritten forms (without "+", with other
-separators, with "at" and "dot"), are the positive examples, and look-alikes that break a rule (wrong
-check digits, parts over 255, digits inside codes, single words around "at") are the negative ones.
+separators, with "at" and "dot"), are the positive examples, and look-alikes (dates, versions, lists
+of short numbers, single words around "at") are the negative ones.  A few reserved addresses and
+numbers are added, so that kinds that are rare in the corpus are known too.
 
 Defined results: null and empty texts have no spans; repeated documents each get their row; other
 columns are ignored; an empty table gives an empty result.  Positions count code points.  All
@@ -40,13 +43,34 @@ _BASE = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
-_PROPOSED = {
-    "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+(?: ?[(\[] ?(?:at|@) ?[)\]] ?| at | @ )[a-z0-9-]{1,64}+"
-    r"(?:(?: ?[(\[] ?(?:dot|\.) ?[)\]] ?| dot |\.)[a-z0-9-]{1,64}+){1,8}+",
-    "phone": r"(?<![A-Za-z0-9+.(])(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ ./-]{1,2}\(?[0-9]{2,5}\)?){2,5}+(?![A-Za-z0-9])",
+_DOT = r"(?: ?[(\[] ?(?:dot|\.) ?[)\]] ?| dot |\.)"
+_SPOKEN = r"[a-z0-9._%+-]{1,64}+(?: ?[(\[] ?(?:at|@) ?[)\]] ?| at | @ )[a-z0-9-]{1,64}+"
+_FIRST = r"(?:\([0-9]{2,4}\)|[0-9]{2,4})"
+_NEXT = r"(?:[ ./-]{1,2}\(?[0-9]{2,5}+\)?+(?![A-Za-z0-9]))"
+#: Text that may hold several items of a kind side by side.
+_RUNS = {
+    "email": rf"(?i)(?<![a-z0-9._%+-]){_SPOKEN}(?:{_DOT}[a-z0-9-]{{1,64}}+){{1,8}}+",
+    "ip": rf"(?i)(?<![0-9])[0-9]++(?:{_DOT}[0-9]++){{3,}}+",
+    "card": r"[0-9](?:[\x20-]?[0-9]){13,}+",
+    "phone": rf"{_BASE['phone']}|(?<![A-Za-z0-9+.(]){_FIRST}{_NEXT}{{2,}}+",
 }
+_ENDS = r"(?=[.)-]?(?:\x20|$))"
+#: The items that may begin there, by their number of parts or digits.
+_READINGS = {
+    "email": [rf"(?i)^{_SPOKEN}(?:{_DOT}[a-z0-9-]{{1,64}}+){{{parts}}}" for parts in range(1, 9)],
+    "ip": [rf"(?i)^[0-9]++(?:{_DOT}[0-9]++){{3}}"],
+    "card": [rf"^[0-9]{{3}}(?:[\x20-]?[0-9]){{{digits - 3}}}(?![0-9])" for digits in range(14, 20)],
+    "phone": [rf"^\+[0-9](?:[\x20().-]{{0,3}}[0-9]){{{digits - 1}}}{_ENDS}" for digits in range(10, 16)]
+    + [rf"^{_FIRST}{_NEXT}{{{parts}}}{_ENDS}" for parts in range(2, 6)],
+}
+#: No reading is longer, and none is cut by it: an address has at most ten parts of 64 characters.
+_LONGEST = 800
+#: Reserved for examples; in the fit beside the corpus's own.
+_RESERVED = "ann@example.com, 192.0.2.146, 203.0.113.27, 4111111111111111, 5555 5555 5555 4444, +1 (202) 555-0143"
 _WORDS = {
     "email": r"(?i)(?:mail|contact|write|kontakt|correo|courriel)",
+    "ip": r"(?i)(?:\bip|addr|host|server)",
+    "card": r"(?i)(?:card|karte|tarjeta|carte|visa|pay)",
     "phone": r"(?i)(?:phone|tel|call|mobile|fax|cell|handy|anruf|ruf|llam|appel)",
 }
 FEATURES = ("kind", "digits", "separators", "marked", "cue", "letters", "ends")
@@ -106,15 +130,63 @@ def base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*[valid(kind) for kind in KINDS]))
 
 
-def proposed_spans(text: Column) -> Column:
-    return F.concat(*[_matches(text, pattern, kind) for kind, pattern in _PROPOSED.items()])
+def _overlap(one: Column, other: Column) -> Column:
+    return (one["start"] < other["end"]) & (other["start"] < one["end"])
+
+
+def _readings(run: Column, kind: str) -> Column:
+    """Every item of a kind that a run may hold, also where they overlap."""
+
+    def starts(marks: Column) -> Column:
+        """An address begins with its run, a phone number also after a space, others at each group of digits."""
+
+        def begins(mark: Column, at: Column) -> Column:
+            last = F.get(marks, at - 1)
+            after = {"email": F.lit(False), "phone": (last == " ") & mark.rlike("[0-9+(]")}.get(kind, mark.rlike("[0-9]") & ~last.rlike("[0-9]"))
+            return F.when((at == 0) | after, at)
+
+        return F.filter(F.transform(marks, begins), lambda at: at.isNotNull())
+
+    def beginning(at: Column) -> Column:
+        start = run["start"] + at
+        near = F.least(at, F.lit(CONTEXT))
+        before = F.right(F.concat(run["before"], F.substr(run["text"], at - near + 1, near)), F.lit(CONTEXT))
+
+        def item(text: Column) -> Column:
+            return F.struct(start.alias("start"), run["place"].alias("place"), (start + F.length(text)).alias("end"), text.alias("text"), before.alias("before"))
+
+        rest = F.substr(run["text"], at + 1, F.lit(_LONGEST))
+        texts = bound(rest, lambda rest: F.array(*[F.regexp_extract(rest, pattern, 0) for pattern in _READINGS[kind]]))
+        return F.transform(F.filter(texts, lambda text: (text != "") & _may_be(kind, text)), item)
+
+    return F.flatten(F.transform(bound(F.split(run["text"], ""), starts), beginning))
+
+
+def _may_be(kind: str, text: Column) -> Column:
+    if kind == "ip":
+        return _is_valid(kind, F.regexp_replace(text, "[^0-9]+", "."))
+    if kind == "phone":
+        return F.length(_digits(text)).between(7, 15)
+    return _is_valid(kind, text)
+
+
+def proposed_spans(text: Column, base: Column) -> Column:
+    """Readings of all runs that touch no base span."""
+
+    def proposed(kind: str) -> Column:
+        runs = F.filter(_matches(text, _RUNS[kind], kind), lambda run: ~F.exists(base, lambda known: (known["start"] <= run["start"]) & (run["end"] <= known["end"])))
+        return F.flatten(F.transform(runs, lambda run: _readings(run, kind)))
+
+    return F.filter(F.concat(*[proposed(kind) for kind in KINDS]), lambda span: ~F.exists(base, lambda known: _overlap(span, known)))
 
 
 def _features(span: Column) -> Column:
     """What the trees see of a span: small whole numbers, in the order of ``FEATURES``."""
     said = span["text"]
     is_email = span["place"] == KINDS.index("email")
-    cue = F.when(is_email, span["before"].rlike(_WORDS["email"])).otherwise(span["before"].rlike(_WORDS["phone"]))
+    cue = F.lit(False)
+    for kind, words in _WORDS.items():
+        cue = F.when(span["place"] == KINDS.index(kind), span["before"].rlike(words)).otherwise(cue)
     return F.array(
         span["place"],
         # Digits in an address say nothing, and the corpus's own may all have some.
@@ -130,8 +202,8 @@ def _features(span: Column) -> Column:
 def _rewritten(span: Column) -> Column:
     """A base span in forms that no exact rule covers, and in look-alike forms that are no personal data."""
 
-    def labelled(text: Column, before: Column, label: int) -> Column:
-        return F.struct(span["place"].alias("place"), text.alias("text"), before.alias("before"), F.lit(label).alias("label"))
+    def labelled(text: Column, before: Column, label: int, place: Column = span["place"]) -> Column:
+        return F.struct(place.alias("place"), text.alias("text"), before.alias("before"), F.lit(label).alias("label"))
 
     said, before = span["text"], span["before"]
     spoken = F.regexp_replace(F.regexp_replace(said, "@", " at "), r"\.", " dot ")
@@ -148,12 +220,31 @@ def _rewritten(span: Column) -> Column:
         labelled(F.regexp_replace(local, "[()]", ""), F.lit("call "), 1),
         labelled(F.regexp_replace(local, "[()]", ""), before, 1),
         labelled(F.regexp_replace(F.regexp_replace(said, r"^\+", ""), r"[() ]+", "-"), F.lit("phone "), 1),
+        labelled(said, before, 1),
+        # With the number that follows.
+        labelled(F.concat(said, F.lit(" 190")), before, 0), labelled(F.concat(said, F.lit(" 19")), before, 0),
         # Dates, versions and counts.
         labelled(F.concat(F.substring(digits, 1, 4), F.lit("-"), F.substring(digits, 5, 2), F.lit("-"), F.substring(digits, 7, 2)), before, 0),
         labelled(F.concat_ws(" ", F.substring(digits, 1, 3), F.substring(digits, 4, 3), F.substring(digits, 7, 2)), before, 0),
         labelled(F.concat_ws("-", *[F.substring(digits, k, 4) for k in (1, 3, 5, 7)]), before, 0),
     )
-    return F.when(span["place"] == KINDS.index("email"), emails).when(span["place"] == KINDS.index("phone"), phones)
+    ips = F.array(
+        labelled(said, before, 1), labelled(F.regexp_replace(said, r"\.", "[.]"), before, 1), labelled(F.regexp_replace(said, r"\.", " dot "), before, 1),
+        # Versions and sections.
+        labelled(F.regexp_replace(said, "([0-9])[0-9]*", "$1"), before, 0),
+    )
+
+    def grouped(size: int) -> Column:
+        return F.regexp_replace(digits, f"([0-9]{{{size}}})(?=[0-9])", "$1 ")
+
+    # Lists of short numbers may have right check digits too.
+    cards = F.array(
+        labelled(said, before, 1), labelled(digits, before, 1), labelled(grouped(4), before, 1), *[labelled(grouped(size), before, 0) for size in (1, 2, 3)],
+        # The groups of a card are no phone number.
+        *[labelled(F.substring(grouped(4), 1, size), before, 0, F.lit(KINDS.index("phone"))) for size in (14, 19)],
+    )
+    made = {"email": emails, "ip": ips, "card": cards, "phone": phones}
+    return F.element_at(F.array(*[F.when(span["place"] == place, made[kind]) for place, kind in enumerate(KINDS)]), span["place"] + 1)
 
 
 @dataclass(frozen=True)
@@ -163,13 +254,15 @@ class SpanModel:
     trees: BoostedTrees
     thresholds: dict[str, float]
 
-    def accepts(self, span: Column) -> Column:
+    def rated(self, span: Column) -> Column:
+        """The span's score, or null where it is below its kind's threshold."""
+
         def judged(features: Column) -> Column:
             score = self.trees.column(lambda at: F.get(features, F.lit(at)))
             limits = F.lit(2.0)
             for kind, limit in self.thresholds.items():
                 limits = F.when(F.get(features, F.lit(0)) == KINDS.index(kind), limit).otherwise(limits)
-            return score >= limits
+            return bound(score, lambda score: F.when(score >= limits, score))
 
         return bound(_features(span), judged)
 
@@ -177,16 +270,15 @@ class SpanModel:
 def fit_spans(docs: DataFrame, documents: int = FITTED_DOCUMENTS, precision: float = PRECISION) -> SpanModel:
     """Fit on the base spans of at most ``documents`` documents, a fifth of them for the thresholds."""
     sample = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("order")).orderBy("order").limit(documents)
+    reserved = docs.sparkSession.range(5).select(F.lit(_RESERVED).alias("text"), F.col("id").alias("order"))
     examples = (
-        sample.select("order", F.explode(base_spans(F.col("text"))).alias("span"))
+        sample.union(reserved).select("order", F.explode(base_spans(F.col("text"))).alias("span"))
         .select("order", F.explode(_rewritten(F.col("span"))).alias("example"))
         .select(F.pmod("order", F.lit(5)).alias("fold"), "example.label", _features(F.col("example")).alias("features"))
         .groupBy("fold", "label", "features")
         .count()
         .collect()
     )
-    if not examples:
-        return SpanModel(BoostedTrees(0.0, ()), {})
     examples.sort(key=lambda row: (row.fold, row.label, row.features))
     rows = np.array([row.features for row in examples])
     labels, folds = np.array([row.label for row in examples], dtype=float), np.array([row.fold for row in examples])
@@ -194,7 +286,7 @@ def fit_spans(docs: DataFrame, documents: int = FITTED_DOCUMENTS, precision: flo
     fitted = folds != 0
     model = fit(rows[fitted], labels[fitted])
     thresholds = {}
-    for kind in _PROPOSED:
+    for kind in KINDS:
         kept = (~fitted) & (rows[:, 0] == KINDS.index(kind))
         scores = model.score(rows[kept])
         right = [
@@ -209,16 +301,22 @@ def fit_spans(docs: DataFrame, documents: int = FITTED_DOCUMENTS, precision: flo
 def personal_spans(text: Column, model: SpanModel) -> Column:
     """(base, spans): what the exact rules find, and all of it with the accepted proposals."""
 
+    none = F.array().cast("array<struct<start:int,place:int,end:int,text:string,before:string>>")
+
     def joined(base: Column) -> Column:
-        def is_new(span: Column) -> Column:
-            return ~F.exists(base, lambda known: (span["start"] < known["end"]) & (known["start"] < span["end"])) & model.accepts(span)
+        def ranked(span: Column) -> Column:
+            return F.struct((span["start"] - span["end"]).alias("size"), (-model.rated(span)).alias("score"), span.alias("span"))
+
+        def added(kept: Column, rated: Column) -> Column:
+            span = rated["span"]
+            return F.when(F.exists(kept, lambda other: _overlap(span, other)), kept).otherwise(F.concat(kept, F.array(span)))
 
-        return F.struct(base.alias("base"), F.sort_array(F.concat(base, F.filter(proposed_spans(text), is_new))).alias("spans"))
+        ordered = F.sort_array(F.filter(F.transform(proposed_spans(text, base), ranked), lambda rated: rated["score"].isNotNull()))
+        return F.struct(base.alias("base"), F.sort_array(F.concat(base, F.aggregate(ordered, none, added))).alias("spans"))
 
-    empty = F.array().cast("array<struct<start:int,place:int,end:int,text:string,before:string>>")
     # Every pattern needs a digit, an "@" or an "at".
     asked = F.when(text.rlike(r"[0-9@]|(?i:\bat\b)"), bound(base_spans(text), joined))
-    return F.coalesce(asked, F.struct(empty.alias("base"), empty.alias("spans")))
+    return F.coalesce(asked, F.struct(none.alias("base"), none.alias("spans")))
 
 
 def _listed(spans: Column) -> Column:

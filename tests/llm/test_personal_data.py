@@ -66,3 +66,14 @@ def test_disguised_forms_are_added_and_prose_is_left(spark):
     assert not any(spans[i] for i, _ in clean), {i: spans[i] for i, _ in clean}
     texts = {r.doc_id: r.text for r in personal_data.redact(docs, model).collect()}
     assert texts[0] == "Mail <email> or call <phone> now." and texts[2000] == clean[0][1]
+
+
+def test_items_side_by_side_are_all_found(spark):
+    # Made-up personal data for the test.
+    card, other, phone, ip = "7536784127813050", "4845168114407329", "+1 (826) 555-4081", "190.137.223.204"
+    known = [(i, f"Call +1 ({200 + i}) 555-01{i % 90 + 10} now, from 10.{i % 250}.17.{i % 99 + 100}.") for i in range(100)]
+    rows = [[card, other], [phone, ip], [phone, card], [ip, card, other], ["(826) 555-4081", ip], ["4111 1111 1111 1111", "5555 5555 5555 4444"]]
+    docs = spark.createDataFrame(known + [(1000 + i, f"See {' '.join(row)} here") for i, row in enumerate(rows)] + [(1006, f"See 999.{ip} here")], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in personal_data.redact(docs).where("doc_id >= 1000").collect()}
+    kinds = ["<card> <card>", "<phone> <ip>", "<phone> <card>", "<ip> <card> <card>", "<phone> <ip>", "<card> <card>", "999.<ip>"]
+    assert [texts[1000 + i] for i in range(7)] == [f"See {kind} here" for kind in kinds]
