@@ -1,7 +1,10 @@
 """The main text of web pages, by rules over blocks in two passes.
 
-A page is cut into blocks at block-level tags.  Blocks in menus, headers, footers, sidebars, notices,
-adverts, forms and comments are left out by tag, role, or the words of their class and id.  Then:
+A page is cut into blocks at block-level tags.  Blocks in menus, headers, footers, sidebars, forms and
+hidden elements are left out by tag or role.  The words of a class or id are only a hint, as layouts
+use them too ("with-sidebar"): elements named as adverts, notices, comments and the like are left out
+unless they are an article, hold the page's first article or main element, hold its title with clear
+content, or hold all of its clear content.  Then:
 
 1. Link density, length and the share of stop words decide the clear blocks: text full of links
    is boilerplate, long text with stop words is content.
@@ -51,6 +54,8 @@ _NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs sidebar aside footer "
     "cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup comment comments disqus respond share sharing social related recommended".split()
 )
+#: Beside these, a name tells of the layout or a setting, not of what the element is.
+_SETTINGS = frozenset("no not non with without has have is open opened closed on off enabled disabled".split())
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|style|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -61,6 +66,9 @@ class Block:
     linked: int
     in_article: bool
     heading: bool
+    title: bool = False
+    #: The elements around it, by number, that are named as something else than content.
+    named: frozenset[int] = frozenset()
     content: bool | None = None
 
 
@@ -69,8 +77,6 @@ def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes.strip() else ():
         name, value = name.lower(), next((v for v in values if v), "").lower()
-        if name in ("class", "id") and tag not in ("html", "body", "main") and not _NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
         if name == "role" and value in _ROLES:
             return True
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and "display:none" in value.replace(" ", "")):
@@ -78,19 +84,29 @@ def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _is_named(tag: str, attributes: str) -> bool:
+    """Whether a class or id names the element as something else than content."""
+    if tag in ("html", "body", "main", "article") or not attributes.strip():
+        return False
+    values = [next((v for v in values if v), "").lower() for name, *values in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id")]
+    words = [set(re.split(r"[^a-z]+", name)) for value in values for name in value.split()]
+    return any(not _NAMES.isdisjoint(said) and _SETTINGS.isdisjoint(said) for said in words)
+
+
 def page_blocks(html: str) -> list[Block]:
-    """The blocks that no tag, role or name leaves out, in page order, with white space made single."""
+    """The blocks that no tag or role leaves out, in page order, with white space made single."""
     blocks: list[Block] = []
-    #: Open elements: tag, whether it is left out, whether it is in an article.
-    opened: list[tuple[str, bool, bool]] = []
+    #: Open elements: tag, whether it is left out, whether it is in an article, named elements around.
+    opened: list[tuple[str, bool, bool, frozenset[int]]] = []
+    cleared: frozenset[int] | None = None
     parts: list[str] = []
-    linked, in_link, heading = 0, False, False
+    linked, in_link, heading, title = 0, False, False, False
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(text, linked, bool(opened) and opened[-1][2], heading))
+            blocks.append(Block(text, linked, bool(opened) and opened[-1][2], heading, title, opened[-1][3] if opened else frozenset()))
         parts.clear()
         linked = 0
 
@@ -109,7 +125,7 @@ def page_blocks(html: str) -> list[Block]:
             in_link = not token["close"]
         if tag == "br":
             parts.append(" ")
-        if tag in _INLINE and (tag in _VOID or token["close"] or not _left_out(tag, token["attributes"], True)):
+        if tag in _INLINE and (tag in _VOID or token["close"] or not (_left_out(tag, token["attributes"], True) or _is_named(tag, token["attributes"]))):
             if token["close"] and any(name == tag for name, *_ in opened[-3:]):
                 while opened.pop()[0] != tag:
                     pass
@@ -118,6 +134,7 @@ def page_blocks(html: str) -> list[Block]:
             close_block()
             in_link = False
             heading = not token["close"] and tag in ("h1", "h2", "h3", "h4", "h5", "h6")
+            title = heading and tag == "h1"
         if token["close"]:
             if any(name == tag for name, *_ in opened):
                 while opened.pop()[0] != tag:
@@ -125,23 +142,41 @@ def page_blocks(html: str) -> list[Block]:
         elif tag not in _VOID and not token["attributes"].endswith("/"):
             if opened and opened[-1][0] == "p":
                 opened.pop()  # a paragraph ends where another block begins
-            hidden, in_article = opened[-1][1:] if opened else (False, False)
-            opened.append((tag, hidden or _left_out(tag, token["attributes"], in_article), in_article or tag in ("article", "main")))
+            hidden, in_article, named = opened[-1][1:] if opened else (False, False, frozenset())
+            hidden = hidden or _left_out(tag, token["attributes"], in_article)
+            if _is_named(tag, token["attributes"]):
+                # Inside a line there is no block to judge.
+                hidden, named = hidden or tag in _INLINE, named | {token.start()}
+            if tag in ("article", "main") and not hidden and cleared is None:
+                cleared = named
+            opened.append((tag, hidden, in_article or tag in ("article", "main"), named))
     close_block()
+    for block in blocks:
+        block.named -= cleared or frozenset()
     return blocks
 
 
+def _without_named(blocks: list[Block]) -> list[Block]:
+    """The judged blocks without those in named elements, unless these hold the page's content."""
+    clear = [block for block in blocks if block.content]
+    kept = {at for block in blocks if block.title for at in block.named} & {at for block in clear for at in block.named}
+    fewest = min((len(block.named - kept) for block in clear), default=0)
+    kept |= {at for block in clear if len(block.named - kept) == fewest for at in block.named}
+    return [block for block in blocks if block.named <= kept]
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page, one a line."""
     blocks = page_blocks(html or "")
-    if any(block.in_article for block in blocks):
-        blocks = [block for block in blocks if block.in_article]
     for block in blocks:
         words = _WORD.findall(block.text.lower())
         if block.linked > LINK_SHARE * len(block.text):
             block.content = False
         elif len(block.text) >= SHORT and sum(word in STOP_WORDS for word in words) >= STOP_SHARE * len(words) > 0:
             block.content = True
+    blocks = _without_named(blocks)
+    if any(block.in_article for block in blocks):
+        blocks = [block for block in blocks if block.in_article]
     decided = [at for at, block in enumerate(blocks) if block.content is not None]
     labels = []
     after = 0

@@ -88,3 +88,14 @@ def test_main_text_of_marked_and_plain_pages(spark):
     texts = [r.text for r in sorted(extract_text(pages).collect())]
     assert texts[:5] == [""] * 5 and texts[7:] == [LONG] * 3
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_names_of_layouts_hide_no_content():
+    article = f"<h1>Head</h1><p>{LONG}</p><p>{LONG}</p>"
+    text = f"Head\n{LONG}\n{LONG}"
+    for names in ("content with-sidebar", "no-sidebar", "sidebar", "post promo"):
+        assert main_text(f"<div class='{names}'>{article}</div><div class=ad>Buy.</div>") == text
+        assert main_text(f"<div class='{names}'><article>{article}<div class=comments>{LONG}</div></article></div>") == text
+        assert main_text(f"<div class='{names}'>{article}<div id=comments>{LONG}</div></div><p class=cookies>{LONG}</p>") == text
+    assert main_text(f"<article class='post comment-open'>{article}</article><div class=related><article>{LONG}</article></div>") == text
+    assert main_text(f"<div class=promo><p>{LONG}</p></div><ul class=menu><li>Home</li></ul>") == LONG
