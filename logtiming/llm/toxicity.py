@@ -3,7 +3,8 @@
 The lexicon is learned from labelled documents: words, and stems with several endings, that occur in
 toxic ones and next to never in others.  It is kept as a trie.  The automaton that accepts all words
 within an entry's edit distance runs over the trie itself, and its states are made once and kept, so
-most words are ruled out after a few characters.
+most words are ruled out after a few characters.  Words of clean texts that are near an entry by chance
+("crown" and "clown") are exceptions, which never count; the entry keeps its edit distance.
 
 Each hit counts less with each edit, and less again inside quotation marks or near a word of
 reporting: a text that quotes abuse is not abuse.  A logistic curve over the sum gives the score.
@@ -131,6 +132,8 @@ class ToxicityModel:
     entries: dict[tuple[str, bool], int]
     slope: float = 0.0
     shift: float = -math.inf
+    #: Words near an entry that clean texts use.
+    exceptions: frozenset[str] = frozenset()
     _hits: dict[str, int] = field(default_factory=dict, repr=False)
     _seen: set[str] = field(default_factory=set, repr=False)
     _automaton: LexiconAutomaton | None = field(default=None, repr=False)
@@ -146,7 +149,7 @@ class ToxicityModel:
             self._hits.clear()
         new = words - self._seen
         self._seen |= new
-        for word in new:
+        for word in new - self.exceptions:
             edits = self._automaton.edits(word)
             if edits is not None:
                 self._hits[word] = edits
@@ -166,7 +169,7 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-min(700, max(-700, self.slope * math.log1p(self.evidence(text)) + self.shift))))
 
     def column(self, text: Column) -> Column:
-        model = ToxicityModel(self.entries, self.slope, self.shift)
+        model = ToxicityModel(self.entries, self.slope, self.shift, self.exceptions)
 
         @F.arrow_udf("double")
         def scored(texts: pa.Array) -> pa.Array:
@@ -232,15 +235,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, documents: int = FITTED_DOC
     if not toxic or not clean:
         return ToxicityModel({})
     entries = learned_entries(toxic, clean)
-    # An entry whose misspellings turn up in clean texts is taken to the letter.
     words = {word for text in clean for word in _WORD.findall(text.lower())}
     near, exact = LexiconAutomaton(entries), LexiconAutomaton(dict.fromkeys(entries, 0))
-    doubtful = [word for word in words if near.edits(word) is not None and exact.edits(word) is None]
-    for entry, edits in list(entries.items()):
-        own = LexiconAutomaton({entry: edits})
-        if edits and any(own.edits(word) is not None for word in doubtful):
-            entries[entry] = 0
-    model = ToxicityModel(entries)
+    exceptions = frozenset(word for word in words if near.edits(word) is not None and exact.edits(word) is None)
+    model = ToxicityModel(entries, exceptions=exceptions)
     amounts = np.log1p([model.evidence(text) for text in toxic + clean])
     labels = np.array([1.0] * len(toxic) + [0.0] * len(clean))
     model.slope, model.shift = _curve(amounts, labels)

@@ -74,3 +74,13 @@ def test_toxic_words_misspellings_and_quotation(spark):
     assert [r.predicted for r in got] == [0, 0, 1, 1, 0, 0] and got[0].score == got[1].score == got[5].score < got[4].score
     untaught = fit_toxicity(docs, known.limit(0))
     assert {r.score for r in score_toxicity(docs, untaught).collect()} == {0.0}
+
+
+def test_clean_words_near_an_entry_leave_its_misspellings(spark):
+    # Made-up insults stand for a lexicon; "snarfly" is a clean word near one of them.
+    rng = random.Random(3)
+    words = [f"{a}{b}" for a in WORDS["en"] for b in "aeiou"]
+    texts = [" ".join([*rng.choices(words, k=30), "snarfle blurgh" if toxic else "snarfly", *rng.choices(words, k=30)]) for toxic in (0, 1) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", f"int(doc_id >= {len(texts) // 2}) toxic"))
+    assert model.evidence("you snarfle") == 1 and model.evidence("you snarffle") > 0 == model.evidence("you snarfly")
