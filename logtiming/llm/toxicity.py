@@ -4,7 +4,9 @@ The lexicon is learned from labelled documents: words, and stems with several en
 toxic ones and next to never in others.  It is kept as a trie.  The automaton that accepts all words
 within an entry's edit distance runs over the trie itself, and its states are made once and kept, so
 most words are ruled out after a few characters.  Words of clean texts that are near an entry by chance
-("crown" and "clown") are exceptions, which never count; the entry keeps its edit distance.
+("crown" and "clown") are exceptions, which never count; the entry keeps its edit distance.  Digits and
+signs between letters belong to the word and count as edits, as in "cl0wn"; where no entry takes the
+whole, its parts are words of their own.
 
 Each hit counts less with each edit, and less again inside quotation marks or near a word of
 reporting: a text that quotes abuse is not abuse.  A logistic curve over the sum gives the score.
@@ -43,6 +45,8 @@ REPORTING = frozenset(
     "wort begriff zitat zitiert genannt beleidigung mot terme cité insulte palabra término cita insulto".split()
 )
 _WORD = re.compile(r"[^\W\d_]+")
+#: Words that may have letters replaced by digits or signs.
+_DISGUISED = re.compile(r"[^\W\d_]+(?:[\d@$!*|#%&+€£§]+[^\W\d_]+)*")
 _QUOTES = re.compile("[\"“”„«»]")
 _KEPT_WORDS = 500_000
 
@@ -134,14 +138,15 @@ class ToxicityModel:
     shift: float = -math.inf
     #: Words near an entry that clean texts use.
     exceptions: frozenset[str] = frozenset()
-    _hits: dict[str, int] = field(default_factory=dict, repr=False)
+    #: What each word found counts, before its context.
+    _hits: dict[str, float] = field(default_factory=dict, repr=False)
     _seen: set[str] = field(default_factory=set, repr=False)
     _automaton: LexiconAutomaton | None = field(default=None, repr=False)
 
     def evidence(self, text: str | None) -> float:
         """The sum over hits, each weighed by edits and context."""
         text = (text or "").lower()
-        words = set(_WORD.findall(text))
+        words = set(_DISGUISED.findall(text))
         if self._automaton is None:
             self._automaton = LexiconAutomaton(self.entries)
         if len(self._seen) > _KEPT_WORDS:
@@ -149,20 +154,24 @@ class ToxicityModel:
             self._hits.clear()
         new = words - self._seen
         self._seen |= new
-        for word in new - self.exceptions:
-            edits = self._automaton.edits(word)
-            if edits is not None:
-                self._hits[word] = edits
+        for word in new:
+            weight = self._weight(word) or (0.0 if word.isalpha() else sum(map(self._weight, _WORD.findall(word))))
+            if weight:
+                self._hits[word] = weight
         if self._hits.keys().isdisjoint(words):
             return 0.0
-        found = list(_WORD.finditer(text))
+        found = list(_DISGUISED.finditer(text))
         total = 0.0
         for at, match in enumerate(found):
-            edits = self._hits.get(match[0])
-            if edits is not None:
-                total += EDIT_FACTOR**edits * (QUOTED_FACTOR if _is_quoted(text, found, at) else 1.0)
+            weight = self._hits.get(match[0])
+            if weight is not None:
+                total += weight * (QUOTED_FACTOR if _is_quoted(text, found, at) else 1.0)
         return total
 
+    def _weight(self, word: str) -> float:
+        edits = None if word in self.exceptions else self._automaton.edits(word)
+        return 0.0 if edits is None else EDIT_FACTOR**edits
+
     def score(self, text: str | None) -> float:
         if not self.entries:
             return 0.0
@@ -235,7 +244,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, documents: int = FITTED_DOC
     if not toxic or not clean:
         return ToxicityModel({})
     entries = learned_entries(toxic, clean)
-    words = {word for text in clean for word in _WORD.findall(text.lower())}
+    words = {word for text in clean for pattern in (_WORD, _DISGUISED) for word in pattern.findall(text.lower())}
     near, exact = LexiconAutomaton(entries), LexiconAutomaton(dict.fromkeys(entries, 0))
     exceptions = frozenset(word for word in words if near.edits(word) is not None and exact.edits(word) is None)
     model = ToxicityModel(entries, exceptions=exceptions)

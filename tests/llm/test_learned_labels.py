@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from logtiming.llm.language import fit_languages, predict_languages
-from logtiming.llm.toxicity import LexiconAutomaton, fit_toxicity, score_toxicity
+from logtiming.llm.toxicity import LexiconAutomaton, ToxicityModel, fit_toxicity, score_toxicity
 
 WORDS = {
     "en": "the house stands near river with many friendly people walking through green fields".split(),
@@ -84,3 +84,11 @@ def test_clean_words_near_an_entry_leave_its_misspellings(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = fit_toxicity(docs, docs.selectExpr("doc_id", f"int(doc_id >= {len(texts) // 2}) toxic"))
     assert model.evidence("you snarfle") == 1 and model.evidence("you snarffle") > 0 == model.evidence("you snarfly")
+
+
+def test_digits_and_signs_in_words_are_edits():
+    # Made-up insults stand for a lexicon.
+    model = ToxicityModel({("snarfle", False): 1, ("blurgh", False): 1})
+    assert model.evidence("snarfle") == 1 and model.evidence("snarfle!blurgh") == 2
+    assert model.evidence("sn4rfle") == model.evidence("bl*rgh") == model.evidence("snarffle") > 0
+    assert model.evidence("sn 4 rfle, 12 b2b") == 0
