@@ -32,6 +32,8 @@ from logtiming.session import run_folder
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
+#: The tokenizer's added token; its id follows those of the rank file.
+ADDED_TOKEN = "<|endoftext|>"
 #: Rows of one file that get their ranks together.
 RANKED_ROWS = 1 << 16
 #: How byte-level BPE cuts text before merging: contractions, letters, digits, other marks, white space.
@@ -47,8 +49,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep_ids: bool = True) -> DataFrame:
     """Each document's pieces: doc_id, piece, start, length, ids_crc32 and, if kept, ids.
 
-    ``tokenizer`` is the path of a rank file (see ``read_ranks``), read here and sent along.  Strings
-    that look like control tokens are ordinary text.  The first piece of a long document takes what
+    ``tokenizer`` is the path of a rank file (see ``read_ranks``), read here and sent along.  The added
+    token is one id also inside a text.  The first piece of a long document takes what
     full pieces leave.
     """
     ranks = read_ranks(tokenizer)
@@ -57,12 +59,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("documents", pat_str=_PRETOKENS, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("documents", pat_str=_PRETOKENS, mergeable_ranks=ranks, special_tokens={ADDED_TOKEN: len(ranks)})
         for batch in batches:
             for part in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
                 rows = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True):
-                    ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], dtype="<i4")
+                    ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], dtype="<i4")
                     length = len(ids)
                     edges = [0, *range(length % capacity or capacity, length + 1, capacity)]
                     for piece, (low, high) in enumerate(zip(edges[:-1], edges[1:], strict=True)):

@@ -44,7 +44,6 @@ def test_pieces_hold_the_tokenizers_own_ids(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(0, odd[0], "x")], "doc_id long, text string, length string")
     rows = pack_documents(spark, docs, TOKENIZER).collect()
     tokenizer = Tokenizer.from_file(TOKENIZER.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
     pieces = {}
     for row in rows:
         assert row.length == len(row.ids) and row.ids_crc32 == zlib.crc32(np.array(row.ids, dtype="<u4").tobytes())
