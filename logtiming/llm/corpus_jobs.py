@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtiming.llm.decontamination import contamination
 from logtiming.llm.html_text import extract_text
+from logtiming.llm.jaccard_join import similar_documents
 from logtiming.llm.language import fit_languages, predict_languages
 from logtiming.llm.near_duplicates import near_duplicates
 from logtiming.llm.packing import pack_documents
@@ -66,3 +67,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of texts that share nine tenths of their three-word shingles; no link is missed."""
+    return similar_documents(spark, read_table(spark, tables_dir, "documents"))
