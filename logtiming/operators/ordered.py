@@ -56,14 +56,43 @@ def previous_in_order(df: DataFrame, keys: list[str], bucket: str, order: list[s
     )
 
 
-def count_before(df: DataFrame, keys: list[str], bucket: str, order: list[str], flag: Column) -> DataFrame:
+def _over_earlier(
+    buckets: DataFrame,
+    keys: list[str],
+    bucket: str,
+    value: str,
+    total: Callable[[str], Column],
+    merge: Callable[[Column, Column], Column],
+    name: str,
+    span: int,
+) -> DataFrame:
+    """``keys, bucket, name``: the ``total`` of ``value`` over the key's earlier buckets.
+
+    ``buckets`` has one row per key and non-empty bucket.  Totals run in two layers, within ``span``
+    buckets and over whole spans, and ``merge`` puts the two together; either may be null.
+    """
+    spans = buckets.withColumn("_span", F.floor(F.col(bucket) / span))
+    wholes = spans.groupBy(*keys, "_span").agg(total(value).alias("_whole"))
+    upto = (Window.unboundedPreceding, -1)
+    above = wholes.select(*keys, "_span", total("_whole").over(Window.partitionBy(*keys).orderBy("_span").rowsBetween(*upto)).alias("_above"))
+    within = total(value).over(Window.partitionBy(*keys, "_span").orderBy(bucket).rowsBetween(*upto))
+    return (
+        spans.withColumn("_within", within)
+        .join(above, [*keys, "_span"], "left")
+        .select(*keys, bucket, merge(F.col("_within"), F.col("_above")).alias(name))
+    )
+
+
+def count_before(df: DataFrame, keys: list[str], bucket: str, order: list[str], flag: Column, span: int = 3600) -> DataFrame:
     """Add ``before``: how many earlier rows of the key (in ``order``) have ``flag`` true."""
     in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     as_count = F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
     local = df.withColumn("_here", F.coalesce(F.sum(as_count).over(in_bucket), F.lit(0)))
     totals = df.groupBy(*keys, bucket).agg(F.sum(as_count).alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, bucket, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry"))
+    none = F.lit(0)
+    carry = _over_earlier(
+        totals, keys, bucket, "_n", F.sum, lambda a, b: F.coalesce(a, none) + F.coalesce(b, none), "_carry", span
+    )
     return (
         local.join(carry, [*keys, bucket], "left")
         .withColumn("before", F.col("_here") + F.col("_carry"))
@@ -71,12 +100,11 @@ def count_before(df: DataFrame, keys: list[str], bucket: str, order: list[str],
     )
 
 
-def greatest_before(df: DataFrame, keys: list[str], bucket: str, order: list[str], value: str) -> DataFrame:
+def greatest_before(df: DataFrame, keys: list[str], bucket: str, order: list[str], value: str, span: int = 3600) -> DataFrame:
     """Add ``greatest``: the greatest ``value`` of the key's earlier rows in ``order``, null for the first."""
     in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     tops = df.groupBy(*keys, bucket).agg(F.max(value).alias("_top"))
-    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tops.select(*keys, bucket, F.max("_top").over(earlier).alias("_carry"))
+    carry = _over_earlier(tops, keys, bucket, "_top", F.max, F.greatest, "_carry", span)
     return (
         df.withColumn("_here", F.max(value).over(in_bucket))
         .join(carry, [*keys, bucket], "left")

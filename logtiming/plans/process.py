@@ -79,12 +79,6 @@ def process_files(
         parsed.release()
 
 
-def process_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole process job over every uploaded file: summary rows, reports and rejects."""
-    out = run_folder(spark, "process")
-    return process_files(spark, logs.raw_lines(spark, tables_dir), logs.log_files(spark, tables_dir), out)
-
-
 def summarize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per uploaded file with the three headline sentences."""
     lines = logs.raw_lines(spark, tables_dir)

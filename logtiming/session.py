@@ -1,12 +1,13 @@
 """Where jobs keep the tables they write, and how they read the input tables.
 
 Written tables live under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
-so they survive the loss of any executor.  Every run writes into a folder of its own and
-never deletes anything it did not create in the same run.
+so they survive the loss of any executor.  Most runs write into a folder of their own; jobs that
+can be resumed share one for each input.  Nothing is deleted that the same run did not create.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -35,6 +36,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/logtiming/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def standing_folder(spark: SparkSession, name: str, input_path: str) -> str:
+    """The path under the shared root where all runs over ``input_path`` keep their output."""
+    return f"{shared_root(spark)}/logtiming/{name}-{hashlib.sha256(input_path.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table, stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

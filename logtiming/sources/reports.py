@@ -70,20 +70,37 @@ def report_rows(timed: DataFrame, reports: DataFrame, extra: list[str] | None =
     )
 
 
-def write_reports(rows: DataFrame, root: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
-    """Write report rows as CSV under ``root``, replacing only the reports present in ``rows``."""
-    chunk = F.floor(F.col("lineNumber") / F.lit(rows_per_file))
+def write_reports(rows: DataFrame, root: str, rows_per_file: int | None = DEFAULT_ROWS_PER_FILE) -> None:
+    """Write report rows as CSV under ``root``, replacing only the reports present in ``rows``.
+
+    Without ``rows_per_file`` each report is exactly one file, sorted and written by one task.
+    """
+    chunk = F.floor(F.col("lineNumber") / F.lit(rows_per_file)) if rows_per_file else F.lit(0)
     (
         rows.repartition("report", chunk)
         .sortWithinPartitions("report", "lineNumber")
         .write.partitionBy("report")
         .options(**CSV_OPTIONS)
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", 0)
         .mode("overwrite")
         .csv(root)
     )
 
 
+def report_paths(spark: SparkSession, root: str, single_file: bool) -> DataFrame:
+    """``report, report_file``: each report under ``root`` with the path of its one file, or of its folder.
+
+    Only the listing is read.  Folder names escape some characters, and one name stands for an empty one.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(root)
+    place = F.regexp_extract("path", r"/(report=([^/]*))(/[^/]*)$", 1)
+    escaped = F.substring(place, len("report=") + 1, 1 << 20)
+    name = F.when(escaped == "__HIVE_DEFAULT_PARTITION__", "").otherwise(F.url_decode(F.regexp_replace(escaped, r"\+", "%2B")))
+    path = F.concat(F.lit(f"{root}/"), place, F.regexp_extract("path", "(/[^/]*)$", 1) if single_file else F.lit(""))
+    return listed.select(name.alias("report"), path.alias("report_file")).distinct()
+
+
 def write_reports_single_file(rows: DataFrame, root: str) -> None:
     """Write each report as one legacy CSV file (trimmed values, backslash escapes).
 
