@@ -7,7 +7,7 @@ unless they are an article, hold the page's first article or main element, hold
 content, or hold all of its clear content.  Then:
 
 1. Link density, length and the share of stop words decide the clear blocks: text full of links
-   is boilerplate, long text with stop words is content.
+   is boilerplate unless a marked article holds it, long text with stop words is content.
 2. The others (headings, short lines, text in other languages) take the label of the nearest
    decided block.  Between two unlike ones as near, a heading goes with what follows and another line
    with what comes before; inside an article it stays.
@@ -170,7 +170,7 @@ def main_text(html: str | None) -> str:
     blocks = page_blocks(html or "")
     for block in blocks:
         words = _WORD.findall(block.text.lower())
-        if block.linked > LINK_SHARE * len(block.text):
+        if block.linked > LINK_SHARE * len(block.text) and not block.in_article:
             block.content = False
         elif len(block.text) >= SHORT and sum(word in STOP_WORDS for word in words) >= STOP_SHARE * len(words) > 0:
             block.content = True

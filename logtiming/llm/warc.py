@@ -16,7 +16,8 @@ files that count, and reading a folder with manifests follows them, so files of
 attempts are never read.
 
 Defined results: null payloads are empty; null fields are left out of the headers and read back as
-null; control characters in header values are percent-encoded.
+null; control characters in header values are percent-encoded and stay so.  Addresses are read and
+written as they are, with the percent signs and spaces that they hold.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import unicodedata
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -188,17 +190,17 @@ def _read_headers(stream: io.BufferedIOBase) -> dict[str, str]:
     headers = {}
     while line := stream.readline().strip():
         name, _, value = line.decode("utf-8", "replace").partition(":")
-        headers[name.strip().lower()] = value.strip()
+        headers[name.strip().lower()] = value.strip(" \t")
     return headers
 
 
 def _value(header: str | None) -> str | None:
-    return None if header is None else unquote(header.removeprefix("<").removesuffix(">")) if "%" in header else header.removeprefix("<").removesuffix(">")
+    return None if header is None else header.removeprefix("<").removesuffix(">")
 
 
 def _header(value: str) -> str:
-    """Safe in a header line, and the same once read back."""
-    return "".join(quote(c) if c in "%<>" or not c.isprintable() or c.isspace() else c for c in value)
+    """The value as it is, but for control characters, which would break the header line."""
+    return "".join(quote(c) if unicodedata.category(c) == "Cc" else c for c in value)
 
 
 class WarcWriter(DataSourceArrowWriter):

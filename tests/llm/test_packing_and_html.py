@@ -89,6 +89,12 @@ def test_main_text_of_marked_and_plain_pages(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_links_inside_an_article_take_nothing_with_them():
+    blocks = [LONG, LONG, "<a href=x>All about it</a>", "Short note.", "<a href=y>One</a> <a href=z>two</a>", "The end."]
+    page = f"<nav><a>Home</a></nav><p><a>Menu</a></p><article>{''.join(f'<p>{b}</p>' for b in blocks)}</article><p>Foot.</p>"
+    assert main_text(page) == "\n".join([LONG, LONG, "All about it", "Short note.", "One two", "The end."])
+
+
 def test_names_of_layouts_hide_no_content():
     article = f"<h1>Head</h1><p>{LONG}</p><p>{LONG}</p>"
     text = f"Head\n{LONG}\n{LONG}"

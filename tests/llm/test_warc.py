@@ -3,6 +3,8 @@ from __future__ import annotations
 import gzip
 import hashlib
 
+from pyspark.sql import functions as F
+
 from logtiming.llm.warc import archive_pages, register
 
 
@@ -18,10 +20,23 @@ def test_pages_come_back_and_repeats_are_stored_once(spark, tmp_path):
         expected.append((i, len(data), hashlib.sha256(data).hexdigest(), "revisit" if again else "response", 3 if again else None))
     assert sorted(map(str, (tuple(r) for r in got))) == sorted(map(str, expected))
     records = spark.read.format("warc").load(str(tmp_path / "a"))
-    assert {r.target_uri for r in records.collect()} == {url for _, url, _ in pages}
+    assert {r.target_uri for r in records.collect()} == {url and url.replace("\r\n", "%0D%0A") for _, url, _ in pages}
     assert archive_pages(spark, rows.limit(0)).count() == 0
 
 
+def test_addresses_of_archives_from_elsewhere_stay_as_they_are(spark, tmp_path):
+    register(spark)
+    address = "http://a/x%20y%26z ü"
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: {address}\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    (tmp_path / "one.warc").write_bytes(head.encode())
+    found = spark.read.format("warc").load(str(tmp_path)).where(F.col("target_uri") == address)
+    assert [bytes(r.payload) for r in found.collect()] == [b"hi"]
+    found.write.format("warc").mode("append").save(str(tmp_path / "copy"))
+    written = b"".join(path.read_bytes() for path in (tmp_path / "copy").glob("*.warc"))
+    assert f"WARC-Target-URI: {address}\r\n".encode() in written
+    assert spark.read.format("warc").load(str(tmp_path / "copy")).where(F.col("target_uri") == address).count() == 1
+
+
 def test_filters_and_skipped_payloads(spark, tmp_path):
     register(spark)
     other = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
