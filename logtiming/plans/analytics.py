@@ -237,7 +237,7 @@ def approx_distinct_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages holding more than one percent of all entries."""
-    return approx.approx_top_messages(logs.parsed(spark, tables_dir).timed(persist=True))
+    return approx.approx_top_messages(logs.entries(spark, tables_dir))
 
 
 def account_ip_components(spark: SparkSession, tables_dir: str) -> DataFrame:
