@@ -76,11 +76,6 @@ def parse_timestamps(entries: DataFrame) -> DataFrame:
     return entries.select("source", "line_number", "ts_text", "ts")
 
 
-def next_timestamp(parsed: ParsedLogs) -> DataFrame:
-    """``source, line_number, thread, ts, next_ts`` for every entry."""
-    return with_next_timestamp(parsed.entries, parsed.firsts).select("source", "line_number", "thread", "ts", "next_ts")
-
-
 def thread_gaps(parsed: ParsedLogs) -> DataFrame:
     """The timed entries table: every entry column plus ``ts``, ``next_ts`` and ``time_diff_ms``."""
     return timed_entries(parsed).select(*TIMED_COLUMNS)

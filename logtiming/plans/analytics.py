@@ -18,7 +18,7 @@ def line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def thread_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries and total gap time per thread of each file."""
-    return metrics.thread_totals(logs.entries(spark, tables_dir))
+    return metrics.thread_totals(logs.headers(spark, tables_dir))
 
 
 def message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_thread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, the thread with the largest total gap time."""
-    return metrics.top_thread(metrics.thread_totals(logs.entries(spark, tables_dir)))
+    return metrics.top_thread(metrics.thread_totals(logs.headers(spark, tables_dir)))
 
 
 def top_message(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,12 +38,12 @@ def top_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def longest_stall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, the longest single gap and the line of the entry where the thread stopped."""
-    return metrics.longest_stall(logs.timed(spark, tables_dir))
+    return metrics.longest_stall(logs.timed_headers(spark, tables_dir))
 
 
 def top_threads_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten threads with the largest total gap time in each file."""
-    return metrics.top_threads_k(metrics.thread_totals(logs.entries(spark, tables_dir)), 10)
+    return metrics.top_threads_k(metrics.thread_totals(logs.headers(spark, tables_dir)), 10)
 
 
 def top_messages_k(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,22 +53,22 @@ def top_messages_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_stalls_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten longest gaps in each file."""
-    return metrics.top_stalls_k(logs.timed(spark, tables_dir), 10)
+    return metrics.top_stalls_k(logs.timed_headers(spark, tables_dir), 10)
 
 
 def global_top_stalls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred longest gaps across all files."""
-    return metrics.global_top_stalls(logs.timed(spark, tables_dir), 100)
+    return metrics.global_top_stalls(logs.timed_headers(spark, tables_dir), 100)
 
 
 def thread_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last time and elapsed span of each thread."""
-    return activity.thread_spans(logs.entries(spark, tables_dir))
+    return activity.thread_spans(logs.headers(spark, tables_dir))
 
 
 def thread_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each thread first and last wrote, how much, and how many errors."""
-    return activity.thread_lifecycle(logs.entries(spark, tables_dir))
+    return activity.thread_lifecycle(logs.headers(spark, tables_dir))
 
 
 def level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,42 +78,42 @@ def level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_line_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Code locations where threads stop longest."""
-    return activity.class_line_hotspots(logs.timed(spark, tables_dir))
+    return activity.class_line_hotspots(logs.timed_headers(spark, tables_dir))
 
 
 def stall_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time spent between consecutive code locations of a thread."""
-    return activity.stall_transitions(logs.timed(spark, tables_dir))
+    return activity.stall_transitions(logs.timed_headers(spark, tables_dir))
 
 
 def out_of_order_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries written after a later-stamped entry of the same thread."""
-    return activity.out_of_order_entries(logs.parsed(spark, tables_dir).timed(persist=True))
+    return activity.out_of_order_entries(logs.headers(spark, tables_dir, persist=True))
 
 
 def entries_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute entry and error rate of each file."""
-    return activity.entries_per_minute(logs.entries(spark, tables_dir))
+    return activity.entries_per_minute(logs.headers(spark, tables_dir))
 
 
 def concurrent_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threads alive and writing in each active minute of each file."""
-    return activity.concurrent_threads(logs.parsed(spark, tables_dir).timed(persist=True))
+    return activity.concurrent_threads(logs.headers(spark, tables_dir, persist=True))
 
 
 def idle_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every interval where a thread stayed idle for at least a minute."""
-    return activity.idle_intervals(logs.timed(spark, tables_dir), 60_000)
+    return activity.idle_intervals(logs.timed_headers(spark, tables_dir), 60_000)
 
 
 def thread_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thread activity split into sessions at silences over thirty minutes."""
-    return activity.thread_sessions(logs.parsed(spark, tables_dir).timed(persist=True), 1_800_000)
+    return activity.thread_sessions(logs.timed_headers(spark, tables_dir, persist=True), 1_800_000)
 
 
 def error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes in which a file wrote at least five errors."""
-    return activity.error_bursts(logs.entries(spark, tables_dir), 5)
+    return activity.error_bursts(logs.headers(spark, tables_dir), 5)
 
 
 def duplicate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,22 +133,22 @@ def first_error_per_thread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median, 90th and 99th percentile gap of each file."""
-    return activity.gap_percentiles(logs.timed(spark, tables_dir))
+    return activity.gap_percentiles(logs.timed_headers(spark, tables_dir))
 
 
 def late_shipped_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries whose header reached the shipper more than an hour after the entry's time."""
-    return activity.late_shipped_entries(logs.entries(spark, tables_dir), 3_600_000)
+    return activity.late_shipped_entries(logs.headers(spark, tables_dir), 3_600_000)
 
 
 def zone_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone labels of each file's entries."""
-    return activity.zone_mix(logs.entries(spark, tables_dir))
+    return activity.zone_mix(logs.headers(spark, tables_dir))
 
 
 def account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each named account's activity across all files."""
-    return activity.account_activity(logs.entries(spark, tables_dir))
+    return activity.account_activity(logs.headers(spark, tables_dir))
 
 
 def exception_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,12 +163,12 @@ def stack_trace_depths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries per log level and hour across all files."""
-    return activity.hourly_level_counts(logs.entries(spark, tables_dir))
+    return activity.hourly_level_counts(logs.headers(spark, tables_dir))
 
 
 def thread_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's gaps by order of magnitude."""
-    return activity.thread_gap_histogram(logs.timed(spark, tables_dir))
+    return activity.thread_gap_histogram(logs.timed_headers(spark, tables_dir))
 
 
 def file_status_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,17 +222,17 @@ def malformed_rate_by_service(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_gap_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile gap of each file."""
-    return approx.approx_gap_percentiles(logs.timed(spark, tables_dir))
+    return approx.approx_gap_percentiles(logs.timed_headers(spark, tables_dir))
 
 
 def approx_distinct_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct threads per service."""
-    return approx.approx_distinct_threads(logs.entries(spark, tables_dir), logs.log_files(spark, tables_dir))
+    return approx.approx_distinct_threads(logs.headers(spark, tables_dir), logs.log_files(spark, tables_dir))
 
 
 def approx_distinct_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct accounts per file."""
-    return approx.approx_distinct_accounts(logs.entries(spark, tables_dir))
+    return approx.approx_distinct_accounts(logs.headers(spark, tables_dir))
 
 
 def approx_top_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,12 +242,12 @@ def approx_top_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_ip_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts grouped into components linked by shared client addresses."""
-    return graph.account_ip_components(logs.entries(spark, tables_dir))
+    return graph.account_ip_components(logs.headers(spark, tables_dir))
 
 
 def gap_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps far above the normal gap of their code location."""
-    return insights.gap_anomalies(logs.parsed(spark, tables_dir).timed(persist=True))
+    return insights.gap_anomalies(logs.timed_headers(spark, tables_dir, persist=True))
 
 
 def message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,7 +257,7 @@ def message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stall_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per service, the code locations and threads most likely to stall next, checked on held-out time."""
-    return insights.stall_forecast(logs.parsed(spark, tables_dir).timed(persist=True), logs.log_files(spark, tables_dir))
+    return insights.stall_forecast(logs.timed_headers(spark, tables_dir, persist=True), logs.log_files(spark, tables_dir))
 
 
 def sampled_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

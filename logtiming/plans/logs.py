@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtiming.functions.times import utc_instant
 from logtiming.operators import entries as entry_ops
+from logtiming.operators import headers as header_ops
 from logtiming.operators import timing
 from logtiming.session import read_table
 
@@ -59,6 +60,16 @@ def timed(spark: SparkSession, tables_dir: str, compat: bool = False) -> DataFra
     return timing.timed_entries(parsed(spark, tables_dir, compat))
 
 
+def headers(spark: SparkSession, tables_dir: str, persist: bool = False) -> DataFrame:
+    """Entries without their messages."""
+    return header_ops.entry_headers(raw_lines(spark, tables_dir), persist)
+
+
+def timed_headers(spark: SparkSession, tables_dir: str, persist: bool = False) -> DataFrame:
+    """Entries without their messages, with ``next_ts`` and ``time_diff_ms``."""
+    return header_ops.timed_headers(raw_lines(spark, tables_dir), persist)
+
+
 # DuckDB SQL stating the parsing rules over the ``log_lines`` view, as common table
 # expressions: distinct lines with their kind and owning header, header fields, entries and
 # timed entries.  Queries append their own SELECT after ``WITH`` and these definitions.

@@ -76,12 +76,12 @@ def preamble_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each entry's timestamp text and its UTC instant."""
-    return timing.parse_timestamps(logs.entries(spark, tables_dir))
+    return timing.parse_timestamps(logs.headers(spark, tables_dir))
 
 
 def next_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each entry with the time of its thread's next entry."""
-    return timing.next_timestamp(logs.parsed(spark, tables_dir))
+    return logs.timed_headers(spark, tables_dir).select("source", "line_number", "thread", "ts", "next_ts")
 
 
 def thread_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def thread_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bad_timestamp_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries whose timestamp text is not a real date and time, kept as a quarantine table."""
-    bad = logs.entries(spark, tables_dir).where(F.col("ts").isNull())
+    bad = logs.headers(spark, tables_dir).where(F.col("ts").isNull())
     return _written(bad.select("source", "line_number", "thread", "ts_text"), spark, "bad_timestamps")
 
 

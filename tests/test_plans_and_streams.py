@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
+import pytest
 from log_tables import files_of, lines_of
 from logs import INTERLEAVED, MALFORMED_INSIDE, OUT_OF_ORDER, TIES
 
@@ -19,6 +21,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [analytics.thread_totals, analytics.zone_mix, analytics.top_stalls_k, analytics.thread_sessions])
+def test_header_jobs_neither_shuffle_nor_keep_text(spark, small_tables, capsys, job):
+    spark.catalog.clearCache()
+    job(spark, small_tables).explain("formatted")
+    moved = re.findall(r"\) (?:Exchange|InMemoryRelation)\b[^\n]*\n(?:Input|Arguments)[^\n]*", capsys.readouterr().out)
+    assert moved and not any(re.search(r"\b(line|message)#", node) for node in moved)
+
+
 def test_core_plans_stay_parallel_and_in_the_jvm(spark, small_tables):
     for job in (parsing.thread_gaps, analytics.thread_totals, analytics.message_counts, process.summarize,
                 analytics.top_stalls_k, analytics.thread_sessions, analytics.gap_percentiles):
