@@ -28,8 +28,8 @@ def process_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def download_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each download request: ready with its report, or not found.
 
-    Runs the process job first (summary and reports), then reads the report rows of every
-    ready download into a downloads table, as a download would serve them.
+    Runs the process job first (summary and reports), then reads the rows of every
+    downloaded report.  The downloads folder keeps each report once, and which requests it answers.
     """
     out = run_folder(spark, "download")
     summary = process_files(spark, logs.raw_lines(spark, tables_dir), logs.log_files(spark, tables_dir), out)
@@ -37,10 +37,8 @@ def download_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     processes = request_ops.process_answers(requests, logs.log_files(spark, tables_dir), summary)
     answers = request_ops.download_answers(requests, processes)
     ready = answers.where(answers["status"] == request_ops.READY)
-    served = reports.read_reports_named(spark, f"{out}/reports", ready).join(
-        ready.select("report", "request_id"), "report"
-    )
-    served.write.parquet(f"{out}/downloads")
+    reports.read_reports_named(spark, f"{out}/reports", ready).write.parquet(f"{out}/downloads/reports")
+    ready.select("request_id", "report").write.parquet(f"{out}/downloads/requests")
     return answers
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+from datetime import datetime, timedelta
 
 import pytest
 from log_tables import files_of, lines_of
@@ -89,6 +90,21 @@ def test_stream_landing_is_exactly_once_across_restarts(spark):
     assert landed.select("source", "line_number").distinct().count() == expected
 
 
+def test_a_shipper_hours_behind_loses_no_line(spark):
+    schema = "source string, line_number bigint, line string, host string, read_at timestamp"
+    noon = datetime(2025, 3, 20, 12)
+    rows = {name: [(name, n, f"{name} {n}", "h", noon + timedelta(minutes=n)) for n in range(1, 40)] for name in ("quick", "slow")}
+    later = [("quick", n, f"quick {n}", "h", noon + timedelta(hours=5, minutes=n)) for n in range(40, 60)]
+    folder, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    # Half of the slow shipper's lines come five hours behind, some of them twice, and after a restart.
+    for arrived in (rows["quick"] + rows["slow"][:20], later, rows["slow"][15:] + rows["quick"][:3], rows["slow"][30:]):
+        spark.createDataFrame(arrived, schema).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        jobs.ingest_lines(stream, f"{out}/lines", f"{out}/ck", UNTIL_DONE).awaitTermination()
+    landed = sorted((r.source, r.line_number, r.line) for r in jobs.read_landed(spark, f"{out}/lines").collect())
+    assert landed == sorted(row[:3] for row in rows["quick"] + rows["slow"] + later)
+
+
 def test_stream_summaries_end_at_the_batch_summary(spark):
     files = files_of(spark, {s: os.path.basename(s) for s in TEXTS})
     want = sorted(tuple(r) for r in summary_of(ParsedLogs(lines_of(spark, TEXTS)), files, compat=False)[0].collect())
