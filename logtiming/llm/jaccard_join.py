@@ -229,12 +229,13 @@ def similar_documents(
         parts.groupBy("part").agg(F.min("name").alias("least"), F.max("name").alias("most"), F.count("*").alias("rows")).where("least != most"),
     )
     stars = joined_by_weight(parts, shared.select("part", "least", "rows"), "part", "rows").where("name != least").select("name", "least").distinct()
+    stars = stored("stars", stars)
     families = connected_components(spark, stars, "name", "least").select(F.col("node").alias("name"), F.col("component").alias("family"))
 
     classes = worded.groupBy("text_set").agg(F.min("doc_id").alias("least_id")).withColumn("name", F.xxhash64("text_set"))
     related = stored("related", classes.join(families, "name").select("text_set", "least_id", "family"))
     members = stored("sets", _sets_of(docs, related, words).join(related.select("text_set", "family"), "text_set"))
-    links = _searched(members, percent, block_sets, block_shingles)
+    links = stored("links", _searched(members, percent, block_sets, block_shingles))
     found = connected_components(spark, links, "a", "b").select(F.col("node").alias("text_set"), "component")
 
     ids = related.join(found, "text_set").groupBy("component").agg(F.min("least_id").alias("component_id"))
