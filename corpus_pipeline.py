@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logtiming.llm.corpus_jobs import tokenizer_path
 from logtiming.llm.decontamination import contamination
-from logtiming.llm.language import fit_languages
+from logtiming.llm.language import UNKNOWN, fit_languages
 from logtiming.llm.near_duplicates import near_duplicates
 from logtiming.llm.packing import pack_documents
 from logtiming.llm.personal_data import redact
@@ -29,9 +29,15 @@ TOLERATED_SHARE = 0.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Reject documents without a letter; a missing lang is filled in."""
-    found = fit_languages(docs).column(F.col("text"))
-    judged = docs.withColumn("_found", found).where(F.col("text").rlike(r"\p{L}"))
+    """Reject documents in which the model finds no language, which are those without a letter.
+
+    Null and empty texts go too.  Short texts stay, however unsure the model is of them, and so do repeated
+    rows.  A missing lang is filled in.  If no document has a lang to learn from, none is rejected.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    judged = docs.withColumn("_found", model.column(F.col("text"))).where(F.col("_found.language") != UNKNOWN)
     return judged.withColumn("lang", F.coalesce("lang", "_found.language")).select(docs.columns)
 
 
@@ -46,19 +52,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Reject documents that repeat passages of the benchmark."""
+    """Reject documents that repeat passages of the benchmark; rows of one doc_id go together.
+
+    Null and empty texts repeat nothing and stay, and so do repeated rows of clean documents.
+    """
     found = contamination(spark, docs, read_table(spark, tables_dir, "benchmark"))
     leaked = found.where(F.col("n_hit") > TOLERATED_SHARE * F.col("n_words")).select("doc_id").distinct()
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data by its kind; no document is dropped."""
+    """Replace personal data by its kind; no row is dropped, and null and empty texts stay as they are."""
     return redact(docs).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document with their places in sequences of 2048 tokens."""
+    """Token ids of every document with their places in sequences of 2048 tokens.
+
+    Null and empty texts are packed as their end mark alone; repeated rows are packed each.
+    """
     return pack_documents(spark, docs, tokenizer_path())
 
 

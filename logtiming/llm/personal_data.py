@@ -268,8 +268,13 @@ class SpanModel:
 
 
 def fit_spans(docs: DataFrame, documents: int = FITTED_DOCUMENTS, precision: float = PRECISION) -> SpanModel:
-    """Fit on the base spans of at most ``documents`` documents, a fifth of them for the thresholds."""
-    sample = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("order")).orderBy("order").limit(documents)
+    """Fit on the base spans of about ``documents`` documents, a fifth of them for the thresholds.
+
+    Documents are picked by a hash, each where it lies; only counts of their spans' features are collected.
+    """
+    able = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("doc_id", "text").alias("order"))
+    share = min(1.0, documents / max(1, able.count()))
+    sample = able.where(F.pmod("order", F.lit(1 << 30)) < int(share * (1 << 30)))
     reserved = docs.sparkSession.range(5).select(F.lit(_RESERVED).alias("text"), F.col("id").alias("order"))
     examples = (
         sample.union(reserved).select("order", F.explode(base_spans(F.col("text"))).alias("span"))
