@@ -74,8 +74,8 @@ def test_stream_gaps_and_totals_end_at_the_batch_answer(spark):
     got = jobs.read_upserts(spark, f"{out}/timed", ["source", "line_number"])
     assert sorted((r.source, r.line_number, r.time_diff_ms) for r in got.collect()) == want_gaps
     jobs.thread_totals(_stream_input(spark, TEXTS, 3), f"{out}/totals", f"{out}/ck-totals", UNTIL_DONE).awaitTermination()
-    got = jobs.read_upserts(spark, f"{out}/totals", ["source", "thread"])
-    assert sorted(tuple(r) for r in got.select("source", "thread", "entries", "total_time_diff_ms").collect()) == want_totals
+    got = jobs.read_thread_totals(spark, f"{out}/totals")
+    assert sorted(tuple(r) for r in got.collect()) == want_totals
 
 
 def test_stream_landing_is_exactly_once_across_restarts(spark):
@@ -105,6 +105,31 @@ def test_a_shipper_hours_behind_loses_no_line(spark):
     assert landed == sorted(row[:3] for row in rows["quick"] + rows["slow"] + later)
 
 
+def test_jobs_on_entries_count_late_lines_once_and_set_them_aside(spark):
+    schema = "source string, line_number bigint, line string, host string, read_at timestamp"
+    ten = datetime(2025, 4, 1, 10)
+
+    def row(number, minute, lag_hours):
+        at = ten + timedelta(minutes=minute)
+        line = f"[{at:%m-%d-%y %H:%M:%S}:000 UTC] [t] [ip] [a] ERROR c.A:1 - m"
+        return ("/s/x.log", number, line, "h", at + timedelta(hours=lag_hours))
+
+    folder, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    # The second file arrives hours behind the newest line, with copies; the last run starts anew.
+    for arrived in ([row(1, 0, 0), row(9, 600, 0)], [row(2, 0, 0), row(3, 1, 2), row(1, 0, 0)], [row(2, 0, 0), row(4, 0, 1)]):
+        spark.createDataFrame(arrived, schema).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        jobs.error_counts_per_minute(stream, f"{out}/errors", f"{out}/ck-errors", UNTIL_DONE).awaitTermination()
+        jobs.thread_totals(stream, f"{out}/totals", f"{out}/ck-totals", UNTIL_DONE).awaitTermination()
+        jobs.thread_gaps(stream, f"{out}/gaps", f"{out}/ck-gaps", UNTIL_DONE).awaitTermination()
+    counts = {r["minute"]: r["errors"] for r in jobs.read_minute_errors(spark, f"{out}/errors").collect()}
+    assert counts == {ten: 3, ten + timedelta(minutes=600): 1}
+    assert [r["line_number"] for r in jobs.read_late_entries(spark, f"{out}/errors/late").collect()] == [3]
+    assert [tuple(r) for r in jobs.read_thread_totals(spark, f"{out}/totals").collect()] == [("/s/x.log", "t", 5, 36_000_000)]
+    gaps = jobs.read_upserts(spark, f"{out}/gaps/timed", ["source", "line_number"]).collect()
+    assert {r["line_number"]: r["time_diff_ms"] for r in gaps} == {1: 0, 2: 0, 4: 60_000, 3: 35_940_000, 9: None}
+
+
 def test_stream_summaries_end_at_the_batch_summary(spark):
     files = files_of(spark, {s: os.path.basename(s) for s in TEXTS})
     want = sorted(tuple(r) for r in summary_of(ParsedLogs(lines_of(spark, TEXTS)), files, compat=False)[0].collect())
