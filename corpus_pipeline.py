@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = fit_languages(docs)
     if not model.languages:
         return docs
-    judged = docs.withColumn("_found", model.column(F.col("text"))).where(F.col("_found.language") != UNKNOWN)
+    judged = docs.withColumn("_found", model.column(F.col("text"), once=True)).where(F.col("_found.language") != UNKNOWN)
     return judged.withColumn("lang", F.coalesce("lang", "_found.language")).select(docs.columns)
 
 

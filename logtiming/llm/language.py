@@ -112,8 +112,12 @@ class LanguageModel:
             scores.append(np.where(total > 0, odds.max(axis=1) / odds.sum(axis=1), 0.0))
         return np.concatenate(places or [np.zeros(0, int)]), np.concatenate(scores or [np.zeros(0)])
 
-    def column(self, text: Column) -> Column:
-        """(language, score) of a text column."""
+    def column(self, text: Column, once: bool = False) -> Column:
+        """(language, score) of a text column.
+
+        With ``once`` a query that filters by the result and also returns it does not run the model a second
+        time for the filter, at the price that the filter isn't moved towards the scan.
+        """
         model, kept = self, {}
 
         @F.arrow_udf("struct<language: string, score: double>")
@@ -126,7 +130,7 @@ class LanguageModel:
             names = pa.array([*model.languages, UNKNOWN]).take(pa.array(places % (len(model.languages) + 1)))
             return pa.StructArray.from_arrays([names, pa.array(scores)], names=["language", "score"])
 
-        return predicted(text)
+        return (predicted.asNondeterministic() if once else predicted)(text)
 
 
 def fit_languages(
