@@ -1,14 +1,18 @@
-"""How much jobs move and write: small linking tables, stored rows without unused fields."""
+"""How much jobs move and write: small linking tables, stored rows without unused fields, few files a batch."""
 
 from __future__ import annotations
 
+import glob
 import re
+import tempfile
 from datetime import datetime, timedelta
 
 import pytest
+from log_tables import files_of
 
 from logtiming.operators.headers import first_of_bucket, header_rows, with_time_bucket
 from logtiming.plans import analytics
+from logtiming.streaming import jobs
 
 LINES = "source string, line_number bigint, line string, host string, read_at timestamp"
 START = datetime(2025, 4, 1)
@@ -37,3 +41,22 @@ def test_timed_headers_are_stored_without_unused_fields(spark, small_tables, cap
     job(spark, small_tables).explain("formatted")
     stored = re.findall(r"\) InMemoryRelation\b[^\n]*\n(?:Input|Arguments)[^\n]*", capsys.readouterr().out)
     assert stored and not any(re.search(r"\b(account_id|ip|zone|ts_text)#", node) for node in stored)
+
+
+def _summaries(lines, out, checkpoint, trigger):
+    return jobs.file_summaries(lines, files_of(lines.sparkSession, {"/s/x.log": "x.log"}), out, checkpoint, trigger)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.thread_gaps,
+    ],
+)
+def test_a_batch_writes_few_files_for_each_hour(spark, job):
+    folder, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    spark.createDataFrame(_steady_thread(1200, timedelta(minutes=1)), LINES).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema(LINES).parquet(folder)
+    job(stream, f"{out}/table", f"{out}/ck", {"availableNow": True}).awaitTermination()
+    by_hour = glob.glob(f"{out}/**/hour=*/**/*.parquet", recursive=True)
+    assert 20 <= len(by_hour) <= 40
