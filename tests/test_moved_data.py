@@ -51,6 +51,7 @@ def _summaries(lines, out, checkpoint, trigger):
     "job",
     [
         jobs.thread_gaps,
+        jobs.error_counts_per_minute,
         _summaries,
     ],
 )
