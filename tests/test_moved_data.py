@@ -53,6 +53,7 @@ def _summaries(lines, out, checkpoint, trigger):
         jobs.thread_gaps,
         jobs.error_counts_per_minute,
         _summaries,
+        jobs.ingest_lines,
     ],
 )
 def test_a_batch_writes_few_files_for_each_hour(spark, job):
