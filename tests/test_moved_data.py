@@ -54,6 +54,7 @@ def _summaries(lines, out, checkpoint, trigger):
         jobs.error_counts_per_minute,
         _summaries,
         jobs.ingest_lines,
+        jobs.late_entry_quarantine,
     ],
 )
 def test_a_batch_writes_few_files_for_each_hour(spark, job):
