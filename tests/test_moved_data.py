@@ -55,6 +55,7 @@ def _summaries(lines, out, checkpoint, trigger):
         _summaries,
         jobs.ingest_lines,
         jobs.late_entry_quarantine,
+        jobs.thread_totals,
     ],
 )
 def test_a_batch_writes_few_files_for_each_hour(spark, job):
