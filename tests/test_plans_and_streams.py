@@ -13,7 +13,7 @@ from logs import INTERLEAVED, MALFORMED_INSIDE, OUT_OF_ORDER, TIES
 
 from logtiming.operators import metrics
 from logtiming.operators.entries import ParsedLogs
-from logtiming.plans import analytics, logs, parsing, process
+from logtiming.plans import analytics, investigations, logs, parsing, process
 from logtiming.plans.process import summary_of
 from logtiming.streaming import jobs
 
@@ -22,7 +22,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [analytics.thread_totals, analytics.zone_mix, analytics.top_stalls_k, analytics.thread_sessions])
+@pytest.mark.parametrize(
+    "job",
+    [
+        analytics.thread_totals, analytics.zone_mix, analytics.top_stalls_k, analytics.thread_sessions,
+        investigations.thread_wait_chains,
+    ],
+)
 def test_header_jobs_neither_shuffle_nor_keep_text(spark, small_tables, capsys, job):
     spark.catalog.clearCache()
     job(spark, small_tables).explain("formatted")
