@@ -34,6 +34,7 @@ def test_few_entries_open_a_time_bucket(spark):
     "job",
     [
         analytics.gap_percentiles,
+        analytics.stall_transitions,
     ],
 )
 def test_timed_headers_are_stored_without_unused_fields(spark, small_tables, capsys, job):
