@@ -26,6 +26,7 @@ def _plan(df) -> str:
     "job",
     [
         analytics.thread_totals, analytics.zone_mix, analytics.top_stalls_k, analytics.thread_sessions,
+        analytics.host_activity,
         investigations.account_journeys,
         investigations.thread_wait_chains,
     ],
