@@ -36,6 +36,7 @@ def test_few_entries_open_a_time_bucket(spark):
         analytics.gap_percentiles,
         analytics.stall_transitions,
         analytics.stall_forecast,
+        analytics.global_top_stalls,
     ],
 )
 def test_timed_headers_are_stored_without_unused_fields(spark, small_tables, capsys, job):
