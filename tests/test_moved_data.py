@@ -30,6 +30,18 @@ def test_few_entries_open_a_time_bucket(spark):
     assert first_of_bucket(with_time_bucket(header_rows(lines))).count() <= 10
 
 
+def test_headers_are_picked_without_splitting_lines(spark, capsys):
+    lines = spark.createDataFrame(_steady_thread(1, timedelta(seconds=1)), LINES)
+    header_rows(lines).explain("extended")
+    filters = re.findall(r"Filter [^\n]*", capsys.readouterr().out.split("== Optimized Logical Plan ==")[1])
+    assert filters and not any("split(" in condition for condition in filters)
+
+
+def test_streamed_headers_hold_only_the_fields_a_job_uses(spark):
+    lines = spark.createDataFrame(_steady_thread(1, timedelta(seconds=1)), LINES)
+    assert jobs.header_rows(lines).columns == ["source", "line_number", "read_at", "thread", "ts"]
+
+
 @pytest.mark.parametrize(
     "job",
     [
