@@ -12,6 +12,7 @@ from log_tables import files_of
 
 from logtiming.operators.headers import first_of_bucket, header_rows, with_time_bucket
 from logtiming.plans import analytics
+from logtiming.session import read_instants
 from logtiming.streaming import jobs
 
 LINES = "source string, line_number bigint, line string, host string, read_at timestamp"
@@ -58,6 +59,17 @@ def test_timed_headers_are_stored_without_unused_fields(spark, small_tables, cap
     assert stored and not any(re.search(r"\b(account_id|ip|zone|ts_text)#", node) for node in stored)
 
 
+def test_stored_times_are_read_as_utc_instants(spark, tmp_path):
+    spark.sql("select timestamp_ntz'2025-03-30 02:30:00.123456' as at, 1 as n").write.parquet(f"{tmp_path}/t.parquet")
+    table = read_instants(spark, str(tmp_path), "t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        assert table.selectExpr("unix_micros(at)", "n").first() == (1743301800123456, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def _summaries(lines, out, checkpoint, trigger):
     return jobs.file_summaries(lines, files_of(lines.sparkSession, {"/s/x.log": "x.log"}), out, checkpoint, trigger)
 
