@@ -47,7 +47,8 @@ CSV_OPTIONS = {
 # Legacy report files: backslash escapes and trimmed values.
 COMPAT_CSV_OPTIONS = {"header": "true", "quoteAll": "true", "multiLine": "true"}
 
-DEFAULT_ROWS_PER_FILE = 1_000_000
+#: Fields may hold line feeds, so a file cannot be split: one task reads it whole.
+DEFAULT_ROWS_PER_FILE = 200_000
 
 
 def report_rows(timed: DataFrame, reports: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from log_tables import files_of
 from logtiming.operators.headers import first_of_bucket, header_rows, with_time_bucket
 from logtiming.plans import analytics
 from logtiming.session import read_instants
+from logtiming.sources import reports
 from logtiming.streaming import jobs
 
 LINES = "source string, line_number bigint, line string, host string, read_at timestamp"
@@ -59,6 +60,18 @@ def test_timed_headers_are_stored_without_unused_fields(spark, small_tables, cap
     assert stored and not any(re.search(r"\b(account_id|ip|zone|ts_text)#", node) for node in stored)
 
 
+def test_no_task_reads_a_whole_large_report(spark):
+    row = (0, "", "t", "", "", "", "", "m", "r")
+    rows = spark.createDataFrame([(n, *row) for n in range(1, 900_000, 100_000)], reports.REPORT_SCHEMA)
+    root = tempfile.mkdtemp(prefix="reports-")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        reports.write_reports(rows, root)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{root}/report=r/*.csv")) > 1
+
+
 def test_stored_times_are_read_as_utc_instants(spark, tmp_path):
     spark.sql("select timestamp_ntz'2025-03-30 02:30:00.123456' as at, 1 as n").write.parquet(f"{tmp_path}/t.parquet")
     table = read_instants(spark, str(tmp_path), "t")
