@@ -132,7 +132,7 @@ def write_reports_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the rows as a CSV reader sees them (strings trimmed, empty strings null), with
     the ``copy`` index that the file itself does not carry.
     """
-    lines = logs.raw_lines(spark, tables_dir)
+    lines = logs.text_lines(spark, tables_dir)
     files = logs.log_files(spark, tables_dir)
     parsed = ParsedLogs(lines, compat=True)
     summary, timed = summary_of(parsed, files, compat=True)

@@ -11,7 +11,7 @@ import pytest
 from log_tables import files_of
 
 from logtiming.operators.headers import first_of_bucket, header_rows, with_time_bucket
-from logtiming.plans import analytics
+from logtiming.plans import analytics, process
 from logtiming.session import read_instants
 from logtiming.sources import reports
 from logtiming.streaming import jobs
@@ -60,6 +60,13 @@ def test_timed_headers_are_stored_without_unused_fields(spark, small_tables, cap
     assert stored and not any(re.search(r"\b(account_id|ip|zone|ts_text)#", node) for node in stored)
 
 
+def test_legacy_reports_move_no_reading_times(spark, small_tables, capsys):
+    spark.catalog.clearCache()
+    process.write_reports_compat(spark, small_tables).explain("formatted")
+    scans = re.findall(r"ReadSchema: [^\n]*", capsys.readouterr().out)
+    assert any("line_number" in scan for scan in scans) and not any("read_at" in scan for scan in scans)
+
+
 def test_no_task_reads_a_whole_large_report(spark):
     row = (0, "", "t", "", "", "", "", "m", "r")
     rows = spark.createDataFrame([(n, *row) for n in range(1, 900_000, 100_000)], reports.REPORT_SCHEMA)
