@@ -11,7 +11,7 @@ import pytest
 from log_tables import files_of
 
 from logtiming.operators.headers import first_of_bucket, header_rows, with_time_bucket
-from logtiming.plans import analytics, process
+from logtiming.plans import analytics, investigations, process
 from logtiming.session import read_instants
 from logtiming.sources import reports
 from logtiming.streaming import jobs
@@ -67,6 +67,14 @@ def test_legacy_reports_move_no_reading_times(spark, small_tables, capsys):
     assert any("line_number" in scan for scan in scans) and not any("read_at" in scan for scan in scans)
 
 
+def test_a_shareable_table_is_made_without_reading_times(spark, small_tables, monkeypatch):
+    moved = []
+    make = investigations.names.pseudonymize_entries
+    monkeypatch.setattr(investigations.names, "pseudonymize_entries", lambda rows, secret: moved.append(rows) or make(rows, secret))
+    investigations.pseudonymize_entries(spark, small_tables)
+    assert moved[0].where("read_at is not null").isEmpty()
+
+
 def test_no_task_reads_a_whole_large_report(spark):
     row = (0, "", "t", "", "", "", "", "m", "r")
     rows = spark.createDataFrame([(n, *row) for n in range(1, 900_000, 100_000)], reports.REPORT_SCHEMA)
