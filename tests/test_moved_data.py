@@ -11,7 +11,7 @@ import pytest
 from log_tables import files_of
 
 from logtiming.operators.headers import first_of_bucket, header_rows, with_time_bucket
-from logtiming.plans import analytics, investigations, process
+from logtiming.plans import analytics, incidents, investigations, process
 from logtiming.session import read_instants
 from logtiming.sources import reports
 from logtiming.streaming import jobs
@@ -75,6 +75,14 @@ def test_a_shareable_table_is_made_without_reading_times(spark, small_tables, mo
     assert moved[0].where("read_at is not null").isEmpty()
 
 
+def test_a_timeline_is_made_without_reading_times(spark, small_tables, monkeypatch):
+    moved = []
+    make = incidents.incident_ops.merged_timeline
+    monkeypatch.setattr(incidents.incident_ops, "merged_timeline", lambda rows, offsets: moved.append(rows) or make(rows, offsets))
+    incidents.merged_timeline(spark, small_tables)
+    assert moved[0].where("read_at is not null").isEmpty()
+
+
 def test_no_task_reads_a_whole_large_report(spark):
     row = (0, "", "t", "", "", "", "", "m", "r")
     rows = spark.createDataFrame([(n, *row) for n in range(1, 900_000, 100_000)], reports.REPORT_SCHEMA)
