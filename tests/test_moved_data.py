@@ -13,7 +13,7 @@ from log_tables import files_of
 from logtiming.operators.headers import first_of_bucket, header_rows, with_time_bucket
 from logtiming.plans import analytics, incidents, investigations, process
 from logtiming.session import read_instants
-from logtiming.sources import reports
+from logtiming.sources import reports, text
 from logtiming.streaming import jobs
 
 LINES = "source string, line_number bigint, line string, host string, read_at timestamp"
@@ -128,3 +128,16 @@ def test_a_batch_writes_few_files_for_each_hour(spark, job):
     job(stream, f"{out}/table", f"{out}/ck", {"availableNow": True}).awaitTermination()
     by_hour = glob.glob(f"{out}/**/hour=*/**/*.parquet", recursive=True)
     assert 20 <= len(by_hour) <= 40
+
+
+def test_numbered_lines_stay_where_they_were_read(spark, tmp_path, capsys):
+    (tmp_path / "a.log").write_text("one\ntwo\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        numbered = text.number_lines(spark, str(tmp_path))
+        numbered.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted((r.line_number, r.line) for r in numbered.collect()) == [(1, "one"), (2, "two")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
