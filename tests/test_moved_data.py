@@ -130,6 +130,23 @@ def test_a_batch_writes_few_files_for_each_hour(spark, job):
     assert 20 <= len(by_hour) <= 40
 
 
+@pytest.mark.parametrize("job", [jobs.error_counts_per_minute])
+def test_copies_are_looked_for_only_among_the_entries_a_job_uses(spark, monkeypatch, job):
+    looked_for, unseen = [], jobs._unseen
+
+    def counted(fresh, *rest):
+        looked_for.append(fresh.count())
+        return unseen(fresh, *rest)
+
+    monkeypatch.setattr(jobs, "_unseen", counted)
+    folder, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    late = "[04-01-25 00:00:00:000 UTC] [main] [ip] [a] INFO  c.A:1 - made up for the test"
+    rows = [*_steady_thread(50, timedelta(minutes=1)), ("/s/y.log", 1, late, "h", START + timedelta(hours=2))]
+    spark.createDataFrame(rows + rows[-1:], LINES).write.mode("append").parquet(folder)
+    job(spark.readStream.schema(LINES).parquet(folder), f"{out}/table", f"{out}/ck", {"availableNow": True}).awaitTermination()
+    assert looked_for == [1]
+
+
 def test_numbered_lines_stay_where_they_were_read(spark, tmp_path, capsys):
     (tmp_path / "a.log").write_text("one\ntwo\n")
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
