@@ -130,7 +130,7 @@ def test_a_batch_writes_few_files_for_each_hour(spark, job):
     assert 20 <= len(by_hour) <= 40
 
 
-@pytest.mark.parametrize("job", [jobs.error_counts_per_minute])
+@pytest.mark.parametrize("job", [jobs.error_counts_per_minute, jobs.late_entry_quarantine])
 def test_copies_are_looked_for_only_among_the_entries_a_job_uses(spark, monkeypatch, job):
     looked_for, unseen = [], jobs._unseen
 
